@@ -1,0 +1,73 @@
+"""Immutable, versioned storage for a mirror table.
+
+Each version is written once into its own folder and then recorded in a
+small commit log; readers take the newest logged version. A version folder
+is never overwritten after it is logged, so a reader never sees a mirror
+change under it, and a replayed micro-batch finds its version already
+logged and skips the write.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+_LOG_SCHEMA = StructType(
+    [StructField("version", LongType(), False), StructField("path", StringType(), False)]
+)
+
+
+class VersionedTable:
+    """A table stored as version folders under ``root`` plus a commit log."""
+
+    def __init__(self, spark: SparkSession, root: str, initial: str | None = None,
+                 fmt: str = "parquet") -> None:
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.initial = initial
+        self.fmt = fmt
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.root}/_commits"
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
+        except AnalysisException:
+            return None
+
+    def latest(self, below: int | None = None) -> tuple[int, str] | None:
+        """Newest logged (version, path), optionally only versions below ``below``."""
+        log = self._log()
+        if log is None:
+            return None
+        if below is not None:
+            log = log.filter(F.col("version") < below)
+        row = log.orderBy(F.col("version").desc()).select("version", "path").first()
+        return None if row is None else (row["version"], row["path"])
+
+    def is_logged(self, version: int) -> bool:
+        log = self._log()
+        return log is not None and log.filter(F.col("version") == version).limit(1).count() > 0
+
+    def read(self, below: int | None = None) -> DataFrame:
+        """The newest version (below ``below`` if given), else the initial table."""
+        found = self.latest(below)
+        if found is not None:
+            return self.spark.read.format(self.fmt).load(found[1])
+        if self.initial is None:
+            raise FileNotFoundError(f"no version of {self.root} and no initial table")
+        return self.spark.read.format(self.fmt).load(self.initial)
+
+    def commit(self, df: DataFrame, version: int) -> str:
+        """Write ``df`` as ``version`` unless that version is already logged."""
+        path = f"{self.root}/v{version:010d}"
+        if not self.is_logged(version):
+            # The folder is unlogged, so no reader can be reading it.
+            df.write.mode("overwrite").format(self.fmt).save(path)
+            entry = self.spark.createDataFrame([(version, path)], _LOG_SCHEMA)
+            entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        return path
