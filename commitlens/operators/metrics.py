@@ -124,3 +124,38 @@ def orphan_commit_repositories(commits: DataFrame, repositories: DataFrame) -> D
         F.col("repository_id").isNotNull()
     )
     return per_id.join(known, "repository_id", "left_anti")
+
+
+def summary_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Repository-days whose counts differ between two daily summaries.
+
+    Both sides are stacked and summed per (repository_id, commit_date), which
+    treats NULL keys as equal and counts a missing side as 0, without an
+    outer join on nullable keys.
+    """
+    zero = F.lit(0).cast("bigint")
+    stacked = old.select(
+        "repository_id",
+        "commit_date",
+        F.col("commit_count").alias("old_commit_count"),
+        zero.alias("new_commit_count"),
+        F.col("my_commit_count").alias("old_my_commit_count"),
+        zero.alias("new_my_commit_count"),
+    ).unionByName(
+        new.select(
+            "repository_id",
+            "commit_date",
+            zero.alias("old_commit_count"),
+            F.col("commit_count").alias("new_commit_count"),
+            zero.alias("old_my_commit_count"),
+            F.col("my_commit_count").alias("new_my_commit_count"),
+        )
+    )
+    counts = ["old_commit_count", "new_commit_count", "old_my_commit_count", "new_my_commit_count"]
+    summed = stacked.groupBy("repository_id", "commit_date").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in counts]
+    )
+    return summed.filter(
+        (F.col("old_commit_count") != F.col("new_commit_count"))
+        | (F.col("old_my_commit_count") != F.col("new_my_commit_count"))
+    )
