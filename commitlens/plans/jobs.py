@@ -467,3 +467,24 @@ def replicate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         {"driver": "org.apache.derby.jdbc.EmbeddedDriver"},
         partition_columns,
     )
+
+
+def incremental_activity_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact from the raw mirrors, fold all landed extracts in, then
+    rewrite only the repository-days the fold changed."""
+    from commitlens.streaming.activity import StoredActivity
+
+    run = new_run_dir(spark, "incremental_activity_refresh")
+    old_repos, old_commits = repositories(spark, data_dir), commits(spark, data_dir)
+    repo_batch, commit_batch = repository_landing(spark, data_dir), commit_landing(spark, data_dir)
+    fact = StoredActivity(spark, f"{run}/activity", OWNER_EMAIL)
+    fact.build(old_repos, old_commits)
+    new_repos = io.materialize_table(
+        sync_upsert(old_repos, repo_batch, REPOSITORY_KEY), f"{run}/repositories"
+    )
+    new_commits = io.materialize_table(
+        sync_upsert(old_commits, commit_batch, COMMIT_KEY), f"{run}/commits"
+    )
+    changed = fact.changed_days(old_commits, new_commits, commit_batch, repo_batch)
+    fact.refresh(new_repos, new_commits, changed, f"{run}/staging")
+    return fact.read()

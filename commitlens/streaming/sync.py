@@ -47,8 +47,8 @@ def fold_landing(
     columns = [f.name for f in mirror_schema.fields]
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        if mirror.is_logged(batch_id):
-            return
+        # A replayed batch finds its version logged: commit() skips the
+        # write, and the hook recomputes from the same versions.
         old = mirror.read(below=batch_id).select(*columns)
         landed = conform(batch, landing_schema)
         new = sync_upsert(old, landed, key, version_col)
