@@ -485,6 +485,6 @@ def incremental_activity_refresh(spark: SparkSession, data_dir: str) -> DataFram
     new_commits = io.materialize_table(
         sync_upsert(old_commits, commit_batch, COMMIT_KEY), f"{run}/commits"
     )
-    changed = fact.changed_days(old_commits, new_commits, commit_batch, repo_batch)
+    changed = fact.changed_days(old_commits, new_commits, commit_batch, old_repos, repo_batch)
     fact.refresh(new_repos, new_commits, changed, f"{run}/staging")
     return fact.read()

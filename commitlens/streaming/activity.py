@@ -100,41 +100,64 @@ class StoredActivity:
         self,
         old_commits: DataFrame,
         new_commits: DataFrame,
-        commit_batch: DataFrame | None,
-        repository_batch: DataFrame | None,
+        commit_batch: DataFrame | None = None,
+        old_repositories: DataFrame | None = None,
+        repository_batch: DataFrame | None = None,
+        mirrors_unique: bool = False,
     ) -> DataFrame:
-        """(repository id, day) groups a load can have changed.
+        """(source repository id, day) groups a load can have changed.
 
         The days of every mirror version of a landed sha (before and after
-        the fold), plus every stored day of a landed repository id, whose
-        name may have changed.
+        the fold) and every stored day of a landed repository id, whose name
+        may have changed. Unless ``mirrors_unique`` says the old mirrors
+        already hold one row per key (true for any mirror the upsert wrote),
+        keys repeated in the old mirrors count as changed too, since the fold
+        collapses them.
         """
+        def days(commits: DataFrame) -> DataFrame:
+            return _daily_flags(commits, self.me).select(
+                F.col("repository_id").alias(SOURCE_ID), "commit_date"
+            )
+
+        def stored_days(ids: DataFrame) -> DataFrame:
+            return self.stored().select(SOURCE_ID, "commit_date").join(ids, SOURCE_ID, "left_semi")
+
         parts = []
+        shas = []
         if commit_batch is not None:
-            shas = commit_batch.select("sha").filter(F.col("sha").isNotNull()).distinct()
+            shas.append(commit_batch.select("sha").filter(F.col("sha").isNotNull()))
+            parts.append(days(commit_batch.filter(F.col("sha").isNull())))
+        if not mirrors_unique:
+            shas.append(
+                old_commits.filter(F.col("sha").isNotNull())
+                .groupBy("sha").count().filter(F.col("count") > 1).select("sha")
+            )
+            parts.append(days(old_commits.filter(F.col("sha").isNull())))
+        if shas:
+            touched = shas[0]
+            for more in shas[1:]:
+                touched = touched.unionByName(more)
+            touched = touched.distinct()
             for side in (old_commits, new_commits):
-                touched = side.join(shas, "sha", "left_semi")
-                parts.append(_daily_flags(touched, self.me).select(
-                    F.col("repository_id").alias(SOURCE_ID), "commit_date"
-                ))
-            keyless = commit_batch.filter(F.col("sha").isNull())
-            parts.append(_daily_flags(keyless, self.me).select(
-                F.col("repository_id").alias(SOURCE_ID), "commit_date"
-            ))
+                parts.append(days(side.join(touched, "sha", "left_semi")))
+        ids = []
         if repository_batch is not None:
-            ids = repository_batch.select(F.col("id").alias(SOURCE_ID)).filter(
-                F.col(SOURCE_ID).isNotNull()
-            ).distinct()
-            stored_days = self.stored().select(SOURCE_ID, "commit_date").join(
-                ids, SOURCE_ID, "left_semi"
+            ids.append(repository_batch.select(F.col("id").alias(SOURCE_ID)))
+        if old_repositories is not None and not mirrors_unique:
+            ids.append(
+                old_repositories.groupBy("id").count().filter(F.col("count") > 1)
+                .select(F.col("id").alias(SOURCE_ID))
             )
-            parts.append(stored_days)
+        if ids:
+            repo_ids = ids[0]
+            for more in ids[1:]:
+                repo_ids = repo_ids.unionByName(more)
+            repo_ids = repo_ids.filter(F.col(SOURCE_ID).isNotNull()).distinct()
+            parts.append(stored_days(repo_ids))
             # Days of commits that were orphans until this repository landed.
-            parts.append(
-                _daily_flags(new_commits.join(
-                    ids.withColumnRenamed(SOURCE_ID, "repository_id"), "repository_id", "left_semi"
-                ), self.me).select(F.col("repository_id").alias(SOURCE_ID), "commit_date")
-            )
+            parts.append(days(new_commits.join(
+                repo_ids.withColumnRenamed(SOURCE_ID, "repository_id"), "repository_id", "left_semi"
+            )))
         if not parts:
             return self.spark.createDataFrame([], f"{SOURCE_ID} bigint, commit_date date")
         changed = parts[0]

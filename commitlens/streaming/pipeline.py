@@ -75,11 +75,22 @@ def stream_activity(
 
     def after_repositories(old: DataFrame, new: DataFrame, batch: DataFrame, batch_id: int) -> None:
         current_commits = commits.read()
-        changed = fact.changed_days(current_commits, current_commits, None, batch)
+        changed = fact.changed_days(
+            current_commits,
+            current_commits,
+            old_repositories=old,
+            repository_batch=batch,
+            mirrors_unique=repositories.latest(below=batch_id) is not None,
+        )
         fact.refresh(new, current_commits, changed, f"{root}/staging/repositories-{batch_id}")
 
     def after_commits(old: DataFrame, new: DataFrame, batch: DataFrame, batch_id: int) -> None:
-        changed = fact.changed_days(old, new, batch, None)
+        changed = fact.changed_days(
+            old,
+            new,
+            commit_batch=batch,
+            mirrors_unique=commits.latest(below=batch_id) is not None,
+        )
         fact.refresh(repositories.read(), new, changed, f"{root}/staging/commits-{batch_id}")
 
     sync_mirror(
