@@ -342,8 +342,10 @@ def freshness_after_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checks_after_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    repos = synced_repositories(spark, data_dir)
-    coms = synced_commits(spark, data_dir)
+    # The ten checks read each mirror several times: store the folds once.
+    run = new_run_dir(spark, "checks_after_sync")
+    repos = io.materialize_table(synced_repositories(spark, data_dir), f"{run}/repositories")
+    coms = io.materialize_table(synced_commits(spark, data_dir), f"{run}/commits")
     return q.run_checks(
         repos,
         coms,

@@ -61,11 +61,13 @@ def _attach(summary: DataFrame, repositories: DataFrame, buckets: int) -> DataFr
 class StoredActivity:
     """The daily activity fact stored under ``root``, maintained incrementally."""
 
-    def __init__(self, spark: SparkSession, root: str, me: str, buckets: int = 64) -> None:
+    def __init__(self, spark: SparkSession, root: str, me: str, buckets: int | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.me = me
-        self.buckets = buckets
+        # By default one bucket per shuffle partition, which is sized to the
+        # data; the count is fixed once the fact is built.
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     @property
     def table_path(self) -> str:
@@ -78,6 +80,15 @@ class StoredActivity:
         """The fact as readers see it: the six activity columns."""
         return self.stored().select(*ACTIVITY_COLUMNS)
 
+    @staticmethod
+    def _write(df: DataFrame, path: str, dynamic: bool) -> None:
+        # One task per bucket writes it, so each bucket is one file rather
+        # than one file per task that happened to hold some of its rows.
+        writer = df.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET)
+        if dynamic:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(path)
+
     @property
     def _built_marker(self) -> str:
         return f"{self.root}/_built"
@@ -92,7 +103,7 @@ class StoredActivity:
     def build(self, repositories: DataFrame, commits: DataFrame) -> DataFrame:
         """Store the fact in full from the given mirrors, then mark it built."""
         fact = _attach(_summarise(_daily_flags(commits, self.me)), repositories, self.buckets)
-        fact.write.mode("overwrite").partitionBy(BUCKET).parquet(self.table_path)
+        self._write(fact, self.table_path, dynamic=False)
         self.spark.range(1).write.mode("overwrite").parquet(self._built_marker)
         return self.read()
 
@@ -201,14 +212,9 @@ class StoredActivity:
             columns = ACTIVITY_COLUMNS + [SOURCE_ID, BUCKET]
             rewritten = kept.select(*columns).unionByName(recomputed.select(*columns))
             # Stage first: the buckets being replaced are also being read.
-            rewritten.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+            self._write(rewritten, staging, dynamic=False)
             staged = self.spark.read.parquet(staging)
-            (
-                staged.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(BUCKET)
-                .parquet(self.table_path)
-            )
+            self._write(staged, self.table_path, dynamic=True)
             # A bucket whose days all moved away has no staged rows; replace
             # it with an empty partition so its old rows do not linger.
             filled = {r[BUCKET] for r in staged.select(BUCKET).distinct().collect()}
