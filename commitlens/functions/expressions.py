@@ -24,8 +24,8 @@ def trim_spaces(col: Column) -> Column:
     return F.trim(col)
 
 
-def _fold_ascii(col: Column) -> Column:
-    # Only A-Z are folded, so no Unicode letter changes length or meaning.
+def fold_ascii(col: Column) -> Column:
+    """Lower-case A-Z only, so no other letter changes length or meaning."""
     return F.translate(col, _UPPER, _LOWER)
 
 
@@ -36,7 +36,7 @@ def like_ascii_ci(col: Column, pattern: str) -> Column:
     other character itself, a backslash included. NULL input gives NULL.
     """
     literal_backslash = pattern.translate(_ASCII_FOLD).replace("\\", "\\\\")
-    return F.like(_fold_ascii(col), F.lit(literal_backslash))
+    return F.like(fold_ascii(col), F.lit(literal_backslash))
 
 
 def is_mine(email: Column, me: str) -> Column:

@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitlens.functions.expressions import week_start
+from commitlens.functions.expressions import fold_ascii, is_mine, week_start
 
 
 def select_repositories(
@@ -159,3 +159,32 @@ def summary_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         (F.col("old_commit_count") != F.col("new_commit_count"))
         | (F.col("old_my_commit_count") != F.col("new_my_commit_count"))
     )
+
+
+def owner_email_spellings(commits: DataFrame, address: str, me: str | None = None) -> DataFrame:
+    """Every raw spelling of the owner's address, and whether it counts as mine.
+
+    A spelling is a distinct committer email that equals ``address`` once
+    surrounding spaces, tabs, carriage returns and newlines are stripped and
+    ASCII case is folded. ``is_mine`` applies the owner rule (``me``,
+    default ``address``) to it, so spellings that fall outside the rule,
+    such as a leading tab, show up with ``is_mine`` false. Aggregated per
+    spelling before the shuffle.
+    """
+    stripped = F.regexp_replace(F.col("committer_email"), r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    spelled = commits.filter(fold_ascii(stripped) == F.lit(address.lower()))
+    return (
+        spelled.groupBy("committer_email")
+        .agg(
+            F.count(F.lit(1)).alias("commit_count"),
+            F.min("committer_date").alias("first_committed_at"),
+            F.max("committer_date").alias("last_committed_at"),
+        )
+        .select(
+            "committer_email",
+            is_mine(F.col("committer_email"), me or address).alias("is_mine"),
+            "commit_count",
+            "first_committed_at",
+            "last_committed_at",
+        )
+    )

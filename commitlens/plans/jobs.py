@@ -234,6 +234,10 @@ def daily_commit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.daily_commit_totals(activity(spark, data_dir))
 
 
+def my_email_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mt.owner_email_spellings(commits(spark, data_dir), OWNER_EMAIL)
+
+
 def orphan_commit_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.orphan_commit_repositories(commits(spark, data_dir), repositories(spark, data_dir))
 

@@ -236,6 +236,12 @@ ORPHAN_COMMIT_REPOSITORIES = """SELECT repository_id, CAST(count(*) AS BIGINT) A
   min(committer_date) AS first_committed_at, max(committer_date) AS last_committed_at
 FROM commits WHERE repository_id IS NOT NULL
   AND repository_id NOT IN (SELECT id FROM repositories WHERE id IS NOT NULL) GROUP BY 1"""
+MY_EMAIL_SPELLINGS = f"""SELECT committer_email, {_MINE} AS is_mine,
+  CAST(count(*) AS BIGINT) AS commit_count,
+  min(committer_date) AS first_committed_at, max(committer_date) AS last_committed_at
+FROM commits
+WHERE lower(regexp_replace(committer_email, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')) = '{_ME}'
+GROUP BY committer_email"""
 CHECK_REPOSITORY_ID_NOT_NULL = f"SELECT {_REPO_COLS} FROM repositories WHERE id IS NULL"
 CHECK_REPOSITORY_ID_UNIQUE = """SELECT id, CAST(count(*) AS BIGINT) AS n_records FROM repositories
 WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1"""

@@ -3,7 +3,8 @@
 Jobs write under the shared folder the cluster names in
 ``spark.checkpoint.dir``, each run in a fresh sub-folder, so reruns never
 overwrite a table another run is reading and nothing lands on a
-machine-local disk.
+machine-local disk. A session that names no checkpoint folder falls back to
+its warehouse folder, the shared place its managed tables live.
 """
 
 from __future__ import annotations
@@ -18,13 +19,17 @@ class NoSharedFolderError(RuntimeError):
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's ``spark.checkpoint.dir``."""
+    """The session's ``spark.checkpoint.dir``, else a folder in its warehouse."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         try:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:  # sessions without a SparkContext (Spark Connect)
             root = None
+    if not root:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if warehouse:
+            root = f"{warehouse.rstrip('/')}/_commitlens_work"
     if not root:
         raise NoSharedFolderError("set spark.checkpoint.dir to a folder all executors share")
     return root.rstrip("/")
