@@ -445,9 +445,15 @@ def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_model_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mk.publish_model_views(
-        repositories(spark, data_dir), commits(spark, data_dir), OWNER_EMAIL
+    """Publish the six model views over the raw tables registered by name."""
+    from commitlens.plans import views
+    from commitlens.sources.schemas import COMMIT_SCHEMA, REPOSITORY_SCHEMA
+
+    views.publish_source(
+        spark, "raw_repositories", _path(data_dir, "repositories"), REPOSITORY_SCHEMA.fieldNames()
     )
+    views.publish_source(spark, "raw_commits", _path(data_dir, "commits"), COMMIT_SCHEMA.fieldNames())
+    return views.publish_model_views(spark, "raw_repositories", "raw_commits", OWNER_EMAIL)
 
 
 def replicate_tables(spark: SparkSession, data_dir: str) -> DataFrame:

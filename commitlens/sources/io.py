@@ -69,7 +69,9 @@ def source_load_marks(spark: SparkSession, location: str, fmt: str = "parquet")
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
     """Publish a model under a name without storing its rows.
 
-    The view keeps the plan, so it reflects its inputs whenever it is queried.
+    The view keeps the DataFrame's plan, including the file listing of any
+    path it reads; ``plans.views`` publishes SQL views that re-read their
+    named inputs on every query.
     """
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
