@@ -158,11 +158,6 @@ def run_checks(
     return _status(report.withColumn("failures", F.col("failures").cast("bigint")))
 
 
-def error_failures(report_rows: list) -> list[str]:
-    """Names of error-severity checks that failed, from collected report rows."""
-    return [r["check_name"] for r in report_rows if r["status"] == "fail"]
-
-
 def check_fresh_load(
     tables: Mapping[str, DataFrame], marks: DataFrame, version_col: str = "_fivetran_synced"
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from commitlens.operators import models as m
 from commitlens.operators.quality import CHECK_REPORT_COLUMNS, run_checks
 from commitlens.sources.io import materialize_table
 
+_log = logging.getLogger(__name__)
+
 MART_NAMES = ("dim_repository", "fct_repo_daily_activity", "fct_repo_daily_message")
 
 _REPORT_SCHEMA = StructType(
@@ -126,15 +129,8 @@ def refresh_marts(
     """
     stored = store_marts(build_marts(repositories, commits, me), target_root)
     report, failed = check_stored_marts(repositories, commits, stored, as_of)
-    if failed and raise_on_failure:
-        raise ChecksFailedError(failed, report)
+    if failed:
+        if raise_on_failure:
+            raise ChecksFailedError(failed, report)
+        _log.warning("data checks failed on %s: %s", target_root, ", ".join(failed))
     return RefreshResult(stored, report, failed)
-
-
-def write_report(report: DataFrame, path: str) -> DataFrame:
-    """Store a small report next to the marts and return it as stored."""
-    return materialize_table(report.coalesce(1), path)
-
-
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
