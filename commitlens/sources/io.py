@@ -88,7 +88,8 @@ def materialize_table(
     ``target`` is a path (contains a slash) or a catalog table name. A path
     must not be one the plan of ``df`` reads from.
     """
-    writer = df.write.mode("overwrite").format(fmt)
+    # Static overwrite: the whole table is replaced, whatever the session default.
+    writer = df.write.mode("overwrite").format(fmt).option("partitionOverwriteMode", "static")
     cols = list(partition_by)
     if cols:
         writer = writer.partitionBy(*cols)

@@ -85,9 +85,7 @@ class StoredActivity:
         # One task per bucket writes it, so each bucket is one file rather
         # than one file per task that happened to hold some of its rows.
         writer = df.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET)
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path)
+        writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static").parquet(path)
 
     @property
     def _built_marker(self) -> str:

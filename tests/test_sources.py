@@ -60,3 +60,13 @@ def test_jdbc_copy_round_trip_is_exact(spark, small_dir):
     assert sorted(map(tuple, copy.collect()), key=repr) == sorted(map(tuple, repos.collect()), key=repr)
     again = replicate_tables(spark, {"Repositories": repos}, url, props)
     assert again.first().row_count == repos.count()
+
+
+def test_scale_settings_follow_input_size():
+    from commitlens.plans.settings import scale_settings
+
+    small = scale_settings(10 * 1024 * 1024, 8)
+    big = scale_settings(100 * 1024**4, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (128 * 1024 * 1024)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
