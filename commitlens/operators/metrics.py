@@ -188,3 +188,24 @@ def owner_email_spellings(commits: DataFrame, address: str, me: str | None = Non
             "last_committed_at",
         )
     )
+
+
+def weekly_share_by_owner(owner_activity: DataFrame) -> DataFrame:
+    """My weekly share of commits per repository owner.
+
+    Groups ``daily_owner_activity`` rows by owner and Monday-started week;
+    unknown repositories form the NULL owner. Counts are sums of the daily
+    values and the share is their ratio.
+    """
+    weekly = owner_activity.select(
+        "owner_user_id",
+        week_start(F.col("commit_date")).alias("week_start"),
+        "repository_id",
+        "commit_count",
+        "my_commit_count",
+    )
+    return weekly.groupBy("owner_user_id", "week_start").agg(
+        F.count_distinct("repository_id").alias("repositories"),
+        F.sum("commit_count").cast("bigint").alias("commit_count"),
+        F.sum("my_commit_count").cast("bigint").alias("my_commit_count"),
+    ).withColumn("my_share_pct", _share("my_commit_count", "commit_count"))

@@ -185,6 +185,25 @@ def fct_repo_daily_activity(summary: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
+def daily_owner_activity(summary: DataFrame, stg_repositories: DataFrame) -> DataFrame:
+    """The daily activity rows with the owner of the matched repository row.
+
+    Same rows as ``fct_repo_daily_activity`` (one per summary row and
+    matching repository row, NULL-keyed when unknown), plus
+    ``owner_user_id`` taken from that repository row.
+    """
+    s = summary.alias("s")
+    d = stg_repositories.select("repository_id", "repo_full_name", "owner_user_id").alias("d")
+    return s.join(d, F.col("s.repository_id") == F.col("d.repository_id"), "left").select(
+        F.col("d.repository_id").alias("repository_id"),
+        F.col("d.repo_full_name").alias("repo_full_name"),
+        F.col("d.owner_user_id").alias("owner_user_id"),
+        F.col("s.commit_date").alias("commit_date"),
+        F.col("s.commit_count").alias("commit_count"),
+        F.col("s.my_commit_count").alias("my_commit_count"),
+    )
+
+
 def daily_activity(repositories: DataFrame, commits: DataFrame, me: str) -> DataFrame:
     """The daily activity fact straight from raw repository and commit rows."""
     summary = repo_daily_commit_summary(stg_commit(commits), me)

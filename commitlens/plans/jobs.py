@@ -234,6 +234,12 @@ def daily_commit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.daily_commit_totals(activity(spark, data_dir))
 
 
+def weekly_share_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
+    summary = m.repo_daily_commit_summary(m.stg_commit(commits(spark, data_dir)), OWNER_EMAIL)
+    owner_days = m.daily_owner_activity(summary, m.stg_repository(repositories(spark, data_dir)))
+    return mt.weekly_share_by_owner(owner_days)
+
+
 def my_email_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.owner_email_spellings(commits(spark, data_dir), OWNER_EMAIL)
 

@@ -236,6 +236,16 @@ ORPHAN_COMMIT_REPOSITORIES = """SELECT repository_id, CAST(count(*) AS BIGINT) A
   min(committer_date) AS first_committed_at, max(committer_date) AS last_committed_at
 FROM commits WHERE repository_id IS NOT NULL
   AND repository_id NOT IN (SELECT id FROM repositories WHERE id IS NOT NULL) GROUP BY 1"""
+WEEKLY_SHARE_BY_OWNER = f"""WITH {_activity_ctes()},
+oa AS (SELECT r.id AS repository_id, r.owner_id AS owner_user_id, s.commit_date, s.commit_count,
+              s.my_commit_count
+       FROM summary s LEFT JOIN repositories r ON s.repository_id = r.id)
+SELECT owner_user_id, CAST(date_trunc('week', commit_date) AS DATE) AS week_start,
+       CAST(count(DISTINCT repository_id) AS BIGINT) AS repositories,
+       CAST(sum(commit_count) AS BIGINT) AS commit_count,
+       CAST(sum(my_commit_count) AS BIGINT) AS my_commit_count,
+       100.0 * sum(my_commit_count) / sum(commit_count) AS my_share_pct
+FROM oa GROUP BY 1, 2"""
 MY_EMAIL_SPELLINGS = f"""SELECT committer_email, {_MINE} AS is_mine,
   CAST(count(*) AS BIGINT) AS commit_count,
   min(committer_date) AS first_committed_at, max(committer_date) AS last_committed_at
