@@ -185,40 +185,42 @@ class StoredActivity:
 
         Returns the number of buckets rewritten (0 when nothing changed).
         """
-        changed = changed.withColumn(BUCKET, _bucket(F.col(SOURCE_ID), self.buckets)).cache()
-        try:
-            buckets = [r[BUCKET] for r in changed.select(BUCKET).distinct().collect()]
-            if not buckets:
-                return 0
-            keys = changed.select(
-                F.col(SOURCE_ID).alias("k_id"), F.col("commit_date").alias("k_day")
-            )
-            daily = _daily_flags(new_commits, self.me)
-            on_key = daily["repository_id"].eqNullSafe(keys["k_id"]) & daily[
-                "commit_date"
-            ].eqNullSafe(keys["k_day"])
-            recomputed = _attach(
-                _summarise(daily.join(keys, on_key, "left_semi")), repositories, self.buckets
-            )
-            stored = self.stored().filter(F.col(BUCKET).isin(buckets))
-            kept = stored.join(
-                keys,
-                stored[SOURCE_ID].eqNullSafe(keys["k_id"])
-                & stored["commit_date"].eqNullSafe(keys["k_day"]),
-                "left_anti",
-            )
-            columns = ACTIVITY_COLUMNS + [SOURCE_ID, BUCKET]
-            rewritten = kept.select(*columns).unionByName(recomputed.select(*columns))
-            # Stage first: the buckets being replaced are also being read.
-            self._write(rewritten, staging, dynamic=False)
-            staged = self.spark.read.parquet(staging)
-            self._write(staged, self.table_path, dynamic=True)
-            # A bucket whose days all moved away has no staged rows; replace
-            # it with an empty partition so its old rows do not linger.
-            filled = {r[BUCKET] for r in staged.select(BUCKET).distinct().collect()}
-            empty = staged.drop(BUCKET).limit(0)
-            for bucket in sorted(set(buckets) - filled):
-                empty.write.mode("overwrite").parquet(f"{self.table_path}/{BUCKET}={bucket}")
-            return len(buckets)
-        finally:
-            changed.unpersist()
+        # The changed days are written out first: part of them is derived
+        # from the stored fact, which this refresh then overwrites, so they
+        # must not be recomputed from lineage after that.
+        root = staging.rstrip("/")
+        changed.withColumn(BUCKET, _bucket(F.col(SOURCE_ID), self.buckets)).write.mode(
+            "overwrite"
+        ).parquet(f"{root}/changed")
+        changed = self.spark.read.parquet(f"{root}/changed")
+        buckets = [r[BUCKET] for r in changed.select(BUCKET).distinct().collect()]
+        if not buckets:
+            return 0
+        keys = changed.select(F.col(SOURCE_ID).alias("k_id"), F.col("commit_date").alias("k_day"))
+        daily = _daily_flags(new_commits, self.me)
+        on_key = daily["repository_id"].eqNullSafe(keys["k_id"]) & daily["commit_date"].eqNullSafe(
+            keys["k_day"]
+        )
+        recomputed = _attach(
+            _summarise(daily.join(keys, on_key, "left_semi")), repositories, self.buckets
+        )
+        stored = self.stored().filter(F.col(BUCKET).isin(buckets))
+        kept = stored.join(
+            keys,
+            stored[SOURCE_ID].eqNullSafe(keys["k_id"])
+            & stored["commit_date"].eqNullSafe(keys["k_day"]),
+            "left_anti",
+        )
+        columns = ACTIVITY_COLUMNS + [SOURCE_ID, BUCKET]
+        rewritten = kept.select(*columns).unionByName(recomputed.select(*columns))
+        # Stage first: the buckets being replaced are also being read.
+        self._write(rewritten, f"{root}/rows", dynamic=False)
+        staged = self.spark.read.parquet(f"{root}/rows")
+        self._write(staged, self.table_path, dynamic=True)
+        # A bucket whose days all moved away has no staged rows; replace
+        # it with an empty partition so its old rows do not linger.
+        filled = {r[BUCKET] for r in staged.select(BUCKET).distinct().collect()}
+        empty = staged.drop(BUCKET).limit(0)
+        for bucket in sorted(set(buckets) - filled):
+            empty.write.mode("overwrite").parquet(f"{self.table_path}/{BUCKET}={bucket}")
+        return len(buckets)
