@@ -1,4 +1,7 @@
-"""Load reports on made-up landings with known answers."""
+"""Load reports on made-up landings with known answers.
+
+Every table here is made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -19,6 +19,7 @@ T2 = dt.datetime(2025, 3, 1)
 
 @pytest.fixture(scope="module")
 def mirror(spark):
+    # A made-up mirror and batch of commit rows.
     return spark.createDataFrame(
         [("a", "old", T1), ("b", "keep", T1), (None, "keyless", T0), (None, "keyless", T0)],
         "sha string, message string, _fivetran_synced timestamp_ntz",
@@ -69,6 +70,7 @@ def test_stale_replay_never_wins(spark, mirror):
 
 
 def test_keys_compare_exactly(spark):
+    # Made-up keys differing only in case and a trailing space.
     mirror = spark.createDataFrame([("A", 1, T0)], "sha string, v int, _fivetran_synced timestamp_ntz")
     batch = spark.createDataFrame(
         [("a", 2, T1, 1), ("A ", 3, T1, 1)],

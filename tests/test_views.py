@@ -49,6 +49,7 @@ def test_views_equal_models_and_follow_replaced_inputs(spark, small_dir, tmp_pat
 
 
 def test_is_mine_sql_escapes_the_pattern(spark):
+    # Made-up addresses holding a backslash and a quote.
     df = spark.createDataFrame([("a\\b'c@x",), ("A_B'C@X",)], "committer_email string")
     df.createOrReplaceTempView("t_emails")
     got = [r[0] for r in spark.sql(
