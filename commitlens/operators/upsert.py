@@ -74,3 +74,58 @@ def current_state(mirror: DataFrame, key: str, version_col: str = "_fivetran_syn
     """Collapse a mirror that holds several versions per key to its newest rows."""
     empty = mirror.limit(0)
     return sync_upsert(empty, mirror, key, version_col, batch_order_col=None)
+
+
+def fold_into_unique_mirror(
+    current: DataFrame,
+    batch: DataFrame,
+    key: str,
+    version_col: str = "_fivetran_synced",
+    batch_order_col: str | None = "extract_id",
+) -> DataFrame:
+    """:func:`sync_upsert` for a mirror already holding one row per non-NULL key.
+
+    Only the batch is ranked per key. Mirror rows are then kept or replaced
+    by joining the mirror to the batch winners' (key, marker) pairs, a set
+    the size of the batch: when it is under the broadcast threshold Spark
+    broadcasts it, and the mirror is scanned and rewritten without being
+    shuffled. Gives the same rows as :func:`sync_upsert` on such a mirror.
+    """
+    columns = current.columns
+    order_col = batch_order_col if batch_order_col in batch.columns else None
+    extract = F.col(order_col).cast("bigint") if order_col else F.lit(None).cast("bigint")
+    landed = batch.select(*columns, F.lit(1).alias(_SOURCE), extract.alias(_EXTRACT))
+    winners = newest_per_key(landed, key, version_col, columns)
+    marks = winners.select(
+        F.col(key).alias("__batch_key"),
+        F.col(version_col).alias("__batch_mark"),
+    )
+
+    def mirror_wins(mark: F.Column) -> F.Column:
+        # Newest marker wins, a NULL marker loses, and a tie goes to the batch.
+        batch_mark = F.col("__batch_mark")
+        return (
+            F.when(batch_mark.isNull() & mark.isNull(), F.lit(False))
+            .when(batch_mark.isNull(), F.lit(True))
+            .when(mark.isNull(), F.lit(False))
+            .otherwise(batch_mark < mark)
+        )
+
+    mirror = current.filter(F.col(key).isNotNull())
+    matched = mirror.join(marks, mirror[key] == F.col("__batch_key"), "left")
+    kept = matched.filter(
+        F.col("__batch_key").isNull() | mirror_wins(F.col(version_col))
+    ).select(*columns)
+    stale_keys = (
+        mirror.select(key, version_col)
+        .join(marks, F.col(key) == F.col("__batch_key"))
+        .filter(mirror_wins(F.col(version_col)))
+        .select(F.col(key).alias("__stale_key"))
+    )
+    applied = winners.join(stale_keys, F.col(key) == F.col("__stale_key"), "left_anti")
+    keyless = (
+        current.filter(F.col(key).isNull())
+        .unionByName(batch.filter(F.col(key).isNull()).select(*columns))
+        .distinct()
+    )
+    return kept.unionByName(applied.select(*columns)).unionByName(keyless)

@@ -2,7 +2,9 @@
 
 A file stream over the landing folder feeds ``foreachBatch``; each
 micro-batch folds its extracts into the newest mirror version with the keyed
-upsert and writes the result as the next version. The stream's checkpoint
+upsert and writes the result as the next version. Versions the fold wrote
+hold one row per key, so later micro-batches rank only the landed rows and
+join the mirror to the batch's winners instead of shuffling the mirror. The stream's checkpoint
 records which landed files were folded, so a rerun picks up only new
 extracts and a stopped run resumes where it left off. ``availableNow``
 processes what has landed and stops, like a scheduled load.
@@ -15,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from commitlens.operators.upsert import sync_upsert
+from commitlens.operators.upsert import fold_into_unique_mirror, sync_upsert
 from commitlens.sources.io import conform
 from commitlens.streaming.versioned import VersionedTable
 
@@ -51,7 +53,11 @@ def fold_landing(
         # write, and the hook recomputes from the same versions.
         old = mirror.read(below=batch_id).select(*columns)
         landed = conform(batch, landing_schema)
-        new = sync_upsert(old, landed, key, version_col)
+        if mirror.latest(below=batch_id) is None:
+            # The initial mirror may hold several rows per key.
+            new = sync_upsert(old, landed, key, version_col)
+        else:
+            new = fold_into_unique_mirror(old, landed, key, version_col)
         path = mirror.commit(new, batch_id)
         if on_batch is not None:
             on_batch(old, spark.read.format(mirror.fmt).load(path), landed, batch_id)
