@@ -163,43 +163,57 @@ def check_fresh_load(
 ) -> DataFrame:
     """Per load-marks row: newest marker, rows newer than the previous mark, freshness.
 
-    All tables are reduced in one pass to (table_name, marker); the marks
-    table has one row per loaded table, so it is broadcast to that pass.
-    Fresh means the newest marker is non-NULL and differs from the previous
-    one (a NULL previous mark counts as different).
+    All tables are reduced in one pass to (table_name, previous_mark)
+    statistics. Only marks rows naming one of ``tables`` take part in that
+    pass, and they are distinct (table, mark) pairs: one per table in a
+    keyed marks table, so the broadcast side is bounded by the number of
+    tables passed in. Partial aggregation leaves each task a few rows per
+    table, so a large table does not become one hot group. Fresh means the
+    newest marker is non-NULL and differs from the previous one (a NULL
+    previous mark counts as different).
     """
     markers = None
     for name, df in tables.items():
         part = df.select(F.lit(name).alias("table_name"), F.col(version_col).alias("__mark"))
         markers = part if markers is None else markers.unionByName(part)
     marks = marks.select("table_name", "previous_mark")
+    prev = F.col("previous_mark")
     if markers is None:
         stats = marks.select(
             "table_name",
+            "previous_mark",
             F.lit(None).cast("timestamp_ntz").alias("latest_mark"),
             F.lit(0).cast("bigint").alias("new_rows"),
-        )
+        ).limit(0)
     else:
-        is_new = F.when(
-            F.col("previous_mark").isNull(), F.col("__mark").isNotNull()
-        ).otherwise(F.col("__mark") > F.col("previous_mark"))
+        named = marks.filter(F.col("table_name").isin(list(tables))).distinct()
+        is_new = F.when(prev.isNull(), F.col("__mark").isNotNull()).otherwise(
+            F.col("__mark") > prev
+        )
+        # A table without a marks row has no previous mark to compare with;
+        # its rows drop out at the inner join instead of forming a group.
         stats = (
-            markers.join(F.broadcast(marks), "table_name", "left")
-            .groupBy("table_name")
+            markers.join(F.broadcast(named), "table_name")
+            .groupBy("table_name", "previous_mark")
             .agg(
                 F.max("__mark").alias("latest_mark"),
                 F.count_if(F.coalesce(is_new, F.lit(False))).alias("new_rows"),
             )
         )
-    latest = F.col("latest_mark")
+    s = stats.alias("s")
+    m = marks.alias("m")
+    on = (F.col("m.table_name") == F.col("s.table_name")) & F.col("m.previous_mark").eqNullSafe(
+        F.col("s.previous_mark")
+    )
+    latest = F.col("s.latest_mark")
     return (
-        marks.join(stats, "table_name", "left")
+        m.join(s, on, "left")
         .select(
-            "table_name",
-            "previous_mark",
+            F.col("m.table_name").alias("table_name"),
+            F.col("m.previous_mark").alias("previous_mark"),
             latest.alias("latest_mark"),
-            F.coalesce(F.col("new_rows"), F.lit(0)).cast("bigint").alias("new_rows"),
-            (latest.isNotNull() & ~latest.eqNullSafe(F.col("previous_mark"))).alias("is_fresh"),
+            F.coalesce(F.col("s.new_rows"), F.lit(0)).cast("bigint").alias("new_rows"),
+            (latest.isNotNull() & ~latest.eqNullSafe(F.col("m.previous_mark"))).alias("is_fresh"),
         )
     )
 

@@ -29,6 +29,29 @@ def test_fresh_load(spark):
     assert (out["d"].latest_mark, out["d"].new_rows, out["d"].is_fresh) == (None, 0, False)
 
 
+def test_fresh_load_counts_each_marks_row_on_its_own(spark):
+    a = spark.createDataFrame(
+        [(1, T0), (2, T1), (3, T2), (4, None)], "k int, _fivetran_synced timestamp_ntz"
+    )
+    marks = spark.createDataFrame(
+        [("a", T0), ("a", T1), ("a", None), ("a", T0), ("z", T0)],
+        "table_name string, previous_mark timestamp_ntz",
+    )
+    rows = q.check_fresh_load({"a": a}, marks).collect()
+    got = sorted(
+        ((r.table_name, r.previous_mark or dt.datetime.min, r.latest_mark, r.new_rows, r.is_fresh)
+         for r in rows),
+        key=lambda t: (t[0], t[1]),
+    )
+    assert got == [
+        ("a", dt.datetime.min, T2, 3, True),
+        ("a", T0, T2, 2, True),
+        ("a", T0, T2, 2, True),
+        ("a", T1, T2, 1, True),
+        ("z", T0, None, 0, False),
+    ]
+
+
 def test_landing_report_counts(spark):
     mirror = spark.createDataFrame(
         [("a", T1), ("b", T1)], "sha string, _fivetran_synced timestamp_ntz"
