@@ -472,19 +472,7 @@ def replicate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         "commit_landing": commit_landing(spark, data_dir),
         "load_marks": load_marks(spark, data_dir),
     }
-    partition_columns = {
-        "repositories": "id",
-        "commits": "repository_id",
-        "repository_landing": "id",
-        "commit_landing": "repository_id",
-    }
-    return copy_over_jdbc(
-        spark,
-        tables,
-        url,
-        {"driver": "org.apache.derby.jdbc.EmbeddedDriver"},
-        partition_columns,
-    )
+    return copy_over_jdbc(spark, tables, url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
 
 
 def incremental_activity_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

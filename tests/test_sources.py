@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from commitlens.sources import io
-from commitlens.sources.jdbc import replicate_tables
+from commitlens.sources.jdbc import count_copied_rows, replicate_tables
 from commitlens.sources.schemas import COMMIT_SCHEMA, REPOSITORY_SCHEMA
 
 
@@ -53,7 +53,7 @@ def test_jdbc_copy_round_trip_is_exact(spark, small_dir):
     url = f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     repos = io.source_repository(spark, f"{small_dir}/repositories.parquet")
-    counts = replicate_tables(spark, {"Repositories": repos}, url, props, {"Repositories": "id"}, 3)
+    counts = replicate_tables(spark, {"Repositories": repos}, url, props, 3)
     assert [tuple(r) for r in counts.collect()] == [("repositories", repos.count())]
     copy = spark.read.option("preferTimestampNTZ", "true").jdbc(url, "repositories", properties=props)
     assert copy.columns == REPOSITORY_SCHEMA.fieldNames()
@@ -62,6 +62,20 @@ def test_jdbc_copy_round_trip_is_exact(spark, small_dir):
     assert again.first().row_count == repos.count()
 
 
+def test_jdbc_copy_counts_repeated_and_null_rows(spark):
+    import uuid
+
+    url = f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    # Made-up rows: one repeated row and two all-NULL rows.
+    rows = spark.createDataFrame(
+        [(1, "a"), (1, "a"), (None, None), (None, None), (2, "b")], "k bigint, v string"
+    )
+    counts = replicate_tables(spark, {"Deliveries": rows}, url, props, 2)
+    assert [tuple(r) for r in counts.collect()] == [("deliveries", 5)]
+    assert count_copied_rows(spark, url, "deliveries", props) == 5
+
+
 def test_scale_settings_follow_input_size():
     from commitlens.plans.settings import scale_settings
 
