@@ -10,6 +10,8 @@ with dynamic partition overwrite, and all other buckets stay untouched.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,13 @@ from commitlens.operators.models import ACTIVITY_COLUMNS
 
 SOURCE_ID = "source_repository_id"
 BUCKET = "bucket"
+# Bucket sizing: target bytes of one stored bucket file, and the bytes one
+# fact row takes in compressed Parquet (eight narrow columns).
+BUCKET_BYTES = 64 * 1024 * 1024
+ROW_BYTES = 48
+# Small facts still spread over up to this many buckets (or the shuffle
+# partitions, if fewer), so a refresh leaves most of them untouched.
+MIN_BUCKETS = 256
 
 
 def _bucket(col: F.Column, buckets: int) -> F.Column:
@@ -40,7 +49,7 @@ def _summarise(daily: DataFrame) -> DataFrame:
     )
 
 
-def _attach(summary: DataFrame, repositories: DataFrame, buckets: int) -> DataFrame:
+def _attach(summary: DataFrame, repositories: DataFrame) -> DataFrame:
     """Left-join summary rows to repository rows, keeping the summary key."""
     s = summary.alias("s")
     r = repositories.select(
@@ -54,7 +63,6 @@ def _attach(summary: DataFrame, repositories: DataFrame, buckets: int) -> DataFr
         F.col("s.commit_count").alias("commit_count"),
         F.col("s.my_commit_count").alias("my_commit_count"),
         F.col("s.repository_id").alias(SOURCE_ID),
-        _bucket(F.col("s.repository_id"), buckets).alias(BUCKET),
     )
 
 
@@ -65,9 +73,23 @@ class StoredActivity:
         self.spark = spark
         self.root = root.rstrip("/")
         self.me = me
-        # By default one bucket per shuffle partition, which is sized to the
-        # data; the count is fixed once the fact is built.
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # ``buckets`` applies to a build; by default the count is sized from
+        # the fact. Once built, the stored count is used by every session.
+        self._requested = buckets
+        self._buckets: int | None = None
+
+    @property
+    def buckets(self) -> int:
+        """Hash buckets of the stored fact, as recorded when it was built."""
+        if self._buckets is None:
+            self._buckets = int(self.spark.read.parquet(self._built_marker).first()["buckets"])
+        return self._buckets
+
+    def _sized_buckets(self, rows: int) -> int:
+        if self._requested:
+            return self._requested
+        floor = min(int(self.spark.conf.get("spark.sql.shuffle.partitions")), MIN_BUCKETS)
+        return max(1, floor, math.ceil(rows * ROW_BYTES / BUCKET_BYTES))
 
     @property
     def table_path(self) -> str:
@@ -99,10 +121,24 @@ class StoredActivity:
             return False
 
     def build(self, repositories: DataFrame, commits: DataFrame) -> DataFrame:
-        """Store the fact in full from the given mirrors, then mark it built."""
-        fact = _attach(_summarise(_daily_flags(commits, self.me)), repositories, self.buckets)
-        self._write(fact, self.table_path, dynamic=False)
-        self.spark.range(1).write.mode("overwrite").parquet(self._built_marker)
+        """Store the fact in full from the given mirrors, then mark it built.
+
+        The fact is first written unbucketed, so its row count (read from
+        Parquet footers) sizes the buckets without a second pass over the
+        commits. The marker records the bucket count.
+        """
+        fact = _attach(_summarise(_daily_flags(commits, self.me)), repositories)
+        staged = f"{self.root}/_build"
+        fact.write.mode("overwrite").parquet(staged)
+        rows = self.spark.read.parquet(staged)
+        buckets = self._sized_buckets(rows.count())
+        self._write(
+            rows.withColumn(BUCKET, _bucket(F.col(SOURCE_ID), buckets)), self.table_path, dynamic=False
+        )
+        self.spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(
+            self._built_marker
+        )
+        self._buckets = buckets
         return self.read()
 
     def changed_days(
@@ -202,8 +238,8 @@ class StoredActivity:
             keys["k_day"]
         )
         recomputed = _attach(
-            _summarise(daily.join(keys, on_key, "left_semi")), repositories, self.buckets
-        )
+            _summarise(daily.join(keys, on_key, "left_semi")), repositories
+        ).withColumn(BUCKET, _bucket(F.col(SOURCE_ID), self.buckets))
         stored = self.stored().filter(F.col(BUCKET).isin(buckets))
         kept = stored.join(
             keys,

@@ -110,3 +110,32 @@ def test_refresh_on_given_tables(spark, small_dir, tmp_path):
     fact.refresh(new_repos, new_commits, changed, str(tmp_path / "stage"))
     assert bag(fact.read()) == bag(m.daily_activity(new_repos, new_commits, ME))
     assert fact.read().filter(F.col("repository_id").isNull()).count() > 0
+
+
+def test_bucket_count_is_kept_with_the_fact(spark, tmp_path):
+    repos = spark.createDataFrame([repo(1, "a"), repo(2, "b"), repo(3, "c")], REPOSITORY_SCHEMA)
+    commits = spark.createDataFrame(
+        [commit(f"s{i}", i % 3 + 1, f"2024-01-0{i % 5 + 1} 10:00:00") for i in range(12)],
+        COMMIT_SCHEMA,
+    )
+    root = str(tmp_path / "fact")
+    built = StoredActivity(spark, root, ME)
+    built.build(repos, commits)
+    default = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 256)
+    assert built.buckets == default
+    # Another session setting and another requested count: the stored
+    # count still decides which bucket a changed day lives in.
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        reopened = StoredActivity(spark, root, ME, buckets=64)
+        assert reopened.buckets == default
+        batch = spark.createDataFrame(
+            [commit("s0", 2, "2024-02-01 10:00:00", marker=T1) + (1,)], COMMIT_LANDING_SCHEMA
+        )
+        new_commits = io.materialize_table(sync_upsert(commits, batch, "sha"), str(tmp_path / "c"))
+        changed = reopened.changed_days(commits, new_commits, batch, mirrors_unique=True)
+        reopened.refresh(repos, new_commits, changed, str(tmp_path / "stage"))
+        assert bag(reopened.read()) == bag(m.daily_activity(repos, new_commits, ME))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
