@@ -62,3 +62,12 @@ def test_orphans_use_an_anti_join_and_partial_aggregation(spark, small_dir):
     text = plan(jobs.orphan_commit_repositories(spark, small_dir))
     assert "LeftAnti" in text
     assert text.count("HashAggregate") >= 2
+
+
+def test_freshness_broadcasts_only_the_named_marks(spark, small_dir):
+    text = plan(jobs.check_fresh_load(spark, small_dir))
+    # The table markers meet the marks in a broadcast join, and the marks
+    # scan is cut to the checked tables before it is broadcast.
+    assert "BroadcastHashJoin [table_name" in text
+    assert "PushedFilters: [In(table_name, [commit_landing,commits,repositories,repository_landing])" in text
+    assert "partial_max(__mark" in text
