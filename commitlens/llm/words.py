@@ -1,8 +1,8 @@
 """Exact and fast token ids from tokenizers that drop white space.
 
 Such a tokenizer never looks across white space, so a text's ids are the ids
-of its words in order. Natural text repeats its words, hence each task encodes
-a word once and looks it up afterwards.
+of its words in order. Natural text repeats its words, hence each Python worker
+encodes a word once and looks it up afterwards.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ import numpy as np
 
 #: Characters that str.split() takes for white space and Unicode does not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
-#: Words remembered per Python worker; the memory it takes is about 150 MB.
-REMEMBERED = 1_000_000
+#: Words remembered per Python worker; they take about 300 MB.
+REMEMBERED = 1_500_000
 #: Letters below this one are composed already and have one lower-case form.
 _PLAIN_BELOW = "\u0130"
 #: Byte-level BPE writes the bytes that have no visible character from U+0100 on.
@@ -24,14 +24,16 @@ _HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 17
 _BYTE_LETTERS = {b: 256 + n for n, b in enumerate(_HIDDEN)}
 
 
-class WordEncoder:
-    """Ids as little-endian unsigned 32-bit integers, without added special tokens.
+class WordEncoder(dict):
+    """Words and their ids: little-endian unsigned 32-bit integers, without
+    added special tokens.
 
     ``path`` names a tokenizers file of the word-end BPE kind: it lower-cases,
     drops white space, keeps a run of letters whole and works on bytes.
     """
 
     def __init__(self, path: str) -> None:
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -39,43 +41,34 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._pieces = self._tokenizer.model.tokenize
-        self._marks = dict(zip(".,", self._encode([".", ","])))
-        self._known: dict[str, bytes] = {}
+        self._marks = {mark: self._encode(mark) for mark in ".,"}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+    def _encode(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, words: set[str]) -> None:
-        """Latin words, with or without a mark at the end, go straight to the
-        BPE model: they are one run of letters. Others take the whole way."""
-        known, others = self._known, []
-        for word in words:
-            mark = self._marks.get(word[-1])
-            stem = word[:-1] if mark else word
-            if not stem.isalpha() or max(stem) >= _PLAIN_BELOW:
-                others.append(word)
-                continue
-            stem = stem.lower()
-            ids = known.get(stem)
-            if ids is None:
-                letters = stem if stem.isascii() else stem.encode().decode("latin-1").translate(_BYTE_LETTERS)
-                ids = known[stem] = b"".join([t.id.to_bytes(4, "little") for t in self._pieces(letters)])
-            known[word] = ids + mark if mark else ids
-        known.update(zip(others, self._encode(others)))
+    def __missing__(self, word: str) -> bytes:
+        """Learn a word. Latin words, with or without a mark at the end, go
+        straight to the BPE model: they are one run of letters. Others take the
+        whole way."""
+        mark = self._marks.get(word[-1])
+        stem = word[:-1] if mark else word
+        if not stem.isalpha() or max(stem) >= _PLAIN_BELOW:
+            ids = self._encode(word)
+        elif mark or not word.islower():
+            ids = self[stem.lower()] + (mark or b"")
+        else:
+            letters = stem if stem.isascii() else stem.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            ids = b"".join([t.id.to_bytes(4, "little") for t in self._pieces(letters)])
+        self[word] = ids
+        return ids
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text."""
-        if len(self._known) > REMEMBERED:
-            self._known = {}
-        split = [None if _SEPARATORS.search(t) else t.split() for t in texts]
-        new = {w for words in split if words for w in words} - self._known.keys()
-        if new:
-            self._learn(new)
-        ids = self._known.__getitem__
-        return [
-            self._encode([t])[0] if words is None else b"".join(map(ids, words)) for t, words in zip(texts, split)
-        ]
+    def encode(self, text: str) -> bytes:
+        """The ids of a text."""
+        if len(self) > REMEMBERED:
+            self.clear()
+        if _SEPARATORS.search(text):
+            return self._encode(text)
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 @lru_cache(maxsize=4)
