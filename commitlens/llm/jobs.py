@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import counts, packing, token_files
+from . import counts, mixing, packing, token_files
 from .frames import shared_folder, table
 
 
@@ -25,6 +25,11 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.token_counts(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), limit=512)
 
 
+def mixed_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with their places in the stream that mixes the sources."""
+    return mixing.mix(table(spark, folder, "documents"))
+
+
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents' token ids to files; return their places and check
     sums as read back from the files."""

@@ -90,7 +90,7 @@ def mix(
     documents: DataFrame,
     weights: DataFrame | None = None,
     block_chars: int = 32_768,
-    rows_per_part: int = 20_000,
+    rows_per_part: int = 2_000,
     seed: int = 17,
 ) -> DataFrame:
     """Place every document in the weighted stream.
