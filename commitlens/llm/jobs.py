@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import counts, mixing, packing, token_files
+from . import counts, mixing, near_duplicates, packing, quality, token_files, toxicity
 from .frames import shared_folder, table
 
 
@@ -20,6 +20,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document, and which one of it stays."""
+    return near_duplicates.near_duplicates(table(spark, folder, "documents"))
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 512 tokens."""
     return counts.token_counts(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), limit=512)
@@ -30,6 +35,29 @@ def mixed_stream(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix(table(spark, folder, "documents"))
 
 
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document and what the quality rules decide."""
+    documents, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    return quality.judge(documents, labels).select("doc_id", "stats.*", "base_failed", "rejected_by", "kept")
+
+
+def is_held_out() -> F.Column:
+    """Documents whose labels train no toxicity model: a third, by their id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, folder: str, threshold: float = 0.7) -> DataFrame:
+    """Toxicity of every document, and whether it reaches the threshold."""
+    documents, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    model = toxicity.learn(documents, labels.where(~is_held_out()))
+    return toxicity.with_toxicity(documents, model).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= threshold).cast("int").alias("predicted"),
+    )
+
+
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents' token ids to files; return their places and check
     sums as read back from the files."""

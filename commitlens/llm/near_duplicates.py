@@ -9,12 +9,11 @@ duplicates if aligning them leaves at least 80 % of their shingles in common.
    them in text order. Texts that share content in the same order share
    sketches; the same words in another order do not.
 3. Texts that agree in two neighbouring sketches fall into one bucket. In each
-   bucket every text is a candidate for the bucket's leader only, picked at
-   random anew in each bucket, so a bucket of any size gives as many candidate
-   pairs as it has texts.
+   bucket every text is compared with the bucket's leader only, so a bucket of
+   any size gives no more candidate pairs than it has texts.
 4. A banded alignment verifies each candidate pair.
-5. Texts that their leader turned down are put to a new leader among
-   themselves, until none is left alone with others in a bucket.
+5. Texts that a leader turned down, as happens where many texts share a
+   passage, get finer buckets of three and then four sketches, and new leaders.
 6. Verified pairs are links; linked texts form one class.
 """
 
@@ -37,6 +36,8 @@ SIMILARITY = 0.8
 #: Sketches of a text, and so buckets it falls into. A pair of similarity 0.8
 #: shares no bucket in about 1 of 7000 cases, one of 0.9 in 1 of 10 million.
 SKETCHES = 24
+#: Neighbouring sketches that make a bucket, in each turn.
+BUCKET_WIDTHS = (2, 3, 4)
 
 _SEEDS = np.random.default_rng(20).integers(1, 2**63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEPS = np.random.default_rng(21).integers(1, 2**63, WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -79,8 +80,8 @@ def shingles(texts: list[str]) -> list[np.ndarray]:
     return found
 
 
-def sketch(labelled: np.ndarray) -> np.ndarray:
-    """The buckets of a text: one hash for each pair of neighbouring sketches."""
+def buckets(labelled: np.ndarray, width: int = 2) -> np.ndarray:
+    """The buckets of a text: one hash for each ``width`` neighbouring sketches."""
     ranks = labelled[:, None] * _SEEDS[None, :]
     ranks ^= ranks >> np.uint64(32)
     ranks *= _STEPS[0]
@@ -90,7 +91,10 @@ def sketch(labelled: np.ndarray) -> np.ndarray:
     second = ranks.argmin(axis=0)
     before, after = labelled[np.minimum(first, second)], labelled[np.maximum(first, second)]
     sketches = _mix(before * _STEPS[1] + after * _STEPS[2] + _SEEDS)
-    return _mix(sketches * _STEPS[3] + np.roll(sketches, 1))
+    joined = sketches.copy()
+    for i in range(1, width):
+        joined = _mix(joined * _STEPS[3] + np.roll(sketches, i))
+    return np.unique(joined)
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
@@ -121,20 +125,18 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
     return common / (total - common)
 
 
-def _buckets(texts: DataFrame) -> DataFrame:
+def _bucketed(texts: DataFrame, width: int) -> DataFrame:
     """``bucket, id`` for every text that has words."""
 
     def sketch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, buckets = [], []
+            ids, found = [], []
             for id_, labelled in zip(batch["id"].to_pylist(), shingles(batch["text"].to_pylist())):
                 if len(labelled):
-                    own = np.unique(sketch(labelled))
-                    buckets.append(own.view(np.int64))
-                    ids.append(np.full(len(own), id_, np.int64))
+                    found.append(buckets(labelled, width).view(np.int64))
+                    ids.append(np.full(len(found[-1]), id_, np.int64))
             if ids:
-                columns = [pa.array(np.concatenate(buckets)), pa.array(np.concatenate(ids))]
-                yield pa.record_batch(columns, ["bucket", "id"])
+                yield pa.record_batch([pa.array(np.concatenate(found)), pa.array(np.concatenate(ids))], ["bucket", "id"])
 
     return texts.select("id", "text").mapInArrow(sketch_all, "bucket long, id long")
 
@@ -159,23 +161,25 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _links(texts: DataFrame) -> DataFrame:
     """Verified pairs that connect all near duplicates."""
-    waiting = stored(_buckets(texts), "buckets")
-    links, turn = None, 0
-    while True:
-        # The leader has the smallest hash of id and bucket.
-        rank = F.struct(F.xxhash64("id", "bucket", F.lit(turn)), "id")
-        leaders = waiting.groupBy("bucket").agg(F.min(rank)["id"].alias("leader"), F.count("*").alias("n")).where("n > 1")
-        put = stored(waiting.join(leaders.drop("n"), "bucket").where("id != leader"), "candidates")
-        if put.isEmpty():
-            return links if links is not None else put.select(F.col("id").alias("a"), F.col("leader").alias("b"))
-        pairs = put.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+    compared, waiting = None, texts
+    for width in BUCKET_WIDTHS:
+        placed = stored(_bucketed(waiting, width), "buckets")
+        # The leader is random, but mostly the same in all buckets of a text.
+        rank = F.struct(F.xxhash64("id", F.lit(width)), "id")
+        leaders = placed.groupBy("bucket").agg(F.min(rank)["id"].alias("leader"), F.count("*").alias("n")).where("n > 1")
+        pairs = (
+            placed.join(leaders.drop("n"), "bucket")
+            .where("id != leader")
+            .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
+            .distinct()
+        )
+        if compared is not None:
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
         verified = stored(_verified(pairs, texts), "verified")
-        found = verified.where("similar").select("a", "b")
-        links = found if links is None else links.union(found)
-        refused = verified.where("not similar").select("a", "b")
-        pair = (F.least("id", "leader") == F.col("a")) & (F.greatest("id", "leader") == F.col("b"))
-        waiting = put.join(refused, pair, "left_semi").select("bucket", "id")
-        turn += 1
+        compared = verified if compared is None else compared.union(verified)
+        refused = verified.where("not similar").select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        waiting = texts.join(refused, "id", "left_semi")
+    return compared.where("similar").select("a", "b")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
