@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,3 +41,14 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     path = shared_folder(spark, name)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def shielded(documents: DataFrame, operate: Callable[[DataFrame], DataFrame], needs: tuple[str, ...]) -> DataFrame:
+    """Apply an operator that keeps or orders rows, whatever else they hold.
+
+    Columns other than those in ``needs`` get neutral names meanwhile, so none
+    of them can clash with one that the operator adds.
+    """
+    inner = {c: c if c in needs else f"_carried_{n}" for n, c in enumerate(documents.columns)}
+    result = operate(documents.toDF(*inner.values()))
+    return result.select(*[F.col(new).alias(old) for old, new in inner.items()])

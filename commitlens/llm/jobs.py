@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import counts, mixing, near_duplicates, packing, quality, token_files, toxicity
+from . import counts, mixing, near_duplicates, neighbours, packing, pages, quality, token_files, toxicity
 from .frames import shared_folder, table
 
 
@@ -30,11 +30,22 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.token_counts(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), limit=512)
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every vector whose id is divisible by 100."""
+    vectors = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return neighbours.nearest(vectors, vectors.where("id % 100 = 0"), k=10)
+
+
 def mixed_stream(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with their places in the stream that mixes the sources."""
     return mixing.mix(table(spark, folder, "documents"))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.extract(table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document and what the quality rules decide."""
     documents, labels = table(spark, folder, "documents"), table(spark, folder, "labels")

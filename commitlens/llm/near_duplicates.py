@@ -182,15 +182,8 @@ def _links(texts: DataFrame) -> DataFrame:
     return compared.where("similar").select("a", "b")
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
-    """The class of every document: ``doc_id, class_id, is_kept``.
-
-    There is one row per row of ``documents``. ``class_id`` is the smallest
-    ``doc_id`` of the class, NULL only where all of them are; ``is_kept`` marks
-    exactly one row of each class, one with that id. Texts are in one class if
-    they are equal or linked by near duplicates. NULL texts are empty, and all
-    texts without words that are equal form a class like any other.
-    """
+def _classes(documents: DataFrame) -> DataFrame:
+    """``row, doc_id, best``: the kept row of the class of every row."""
     key = F.struct(F.xxhash64("text"), F.xxhash64(F.lit(1), "text")).alias("key")
     rows = documents.select("doc_id", filled("text").alias("text")).select(
         "doc_id", "text", key, F.monotonically_increasing_id().alias("row")
@@ -208,6 +201,28 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
     best = named.groupBy("root").agg(F.min("first").alias("best"))
     classes = named.join(best, "root").select("key", "best")
-    return rows.drop("text").join(classes, "key").select(
+    return rows.drop("text").join(classes, "key").select("row", "doc_id", "best")
+
+
+def near_duplicates(documents: DataFrame) -> DataFrame:
+    """The class of every document: ``doc_id, class_id, is_kept``.
+
+    There is one row per row of ``documents``. ``class_id`` is the smallest
+    ``doc_id`` of the class, NULL only where all of them are; ``is_kept`` marks
+    exactly one row of each class, one with that id. Texts are in one class if
+    they are equal or linked by near duplicates. NULL texts are empty, and
+    empty texts form a class like any other.
+    """
+    return _classes(documents).select(
         "doc_id", F.col("best.doc_id").alias("class_id"), (F.col("row") == F.col("best.row")).alias("is_kept")
     )
+
+
+def without_duplicates(documents: DataFrame) -> DataFrame:
+    """The one row of each near-duplicate class that ``near_duplicates`` keeps.
+
+    ``documents`` must be read from files, so that its rows come in the same
+    order each time.
+    """
+    kept = _classes(documents).where(F.col("row") == F.col("best.row")).select(F.col("row").alias("_row"))
+    return documents.withColumn("_row", F.monotonically_increasing_id()).join(kept, "_row", "left_semi").drop("_row")
