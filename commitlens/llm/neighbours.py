@@ -46,9 +46,10 @@ class Index:
     def __init__(self, vectors: np.ndarray, seed: int = 3) -> None:
         self.vectors = vectors
         self.projections = np.random.default_rng(seed).standard_normal((vectors.shape[1], PROJECTIONS))
-        values = vectors @ self.projections
-        self.order = np.argsort(values, axis=0, kind="stable").astype(np.int32)
-        self.values = np.take_along_axis(values, self.order, axis=0)
+        # One contiguous array per projection, as windows are read along it.
+        values = np.ascontiguousarray((vectors @ self.projections).T)
+        self.order = np.argsort(values, axis=1, kind="stable")
+        self.values = np.take_along_axis(values, self.order, axis=1)
         # The standard deviation of a projection is that of the vectors' length
         # around their mean; two vectors lie the square root of two farther apart.
         self.unit = float(np.sqrt(2 * vectors.var(axis=0).sum())) or 1.0
@@ -61,10 +62,10 @@ class Index:
         low = high = None
         for width in WIDTHS:
             reach = width * self.unit
-            new_low = [np.searchsorted(self.values[:, j], c - reach, "left") for j, c in enumerate(centres)]
-            new_high = [np.searchsorted(self.values[:, j], c + reach, "right") for j, c in enumerate(centres)]
+            new_low = [self.values[j].searchsorted(c - reach, "left") for j, c in enumerate(centres)]
+            new_high = [self.values[j].searchsorted(c + reach, "right") for j, c in enumerate(centres)]
             for j in range(PROJECTIONS):
-                column = self.order[:, j]
+                column = self.order[j]
                 if low is None:
                     collisions[column[new_low[j] : new_high[j]]] += 1
                 else:
