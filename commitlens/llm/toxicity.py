@@ -43,7 +43,7 @@ FORMS = 4
 LEVELS = 5
 ORDINARY_BYTES = 4_000
 #: Windows remembered per Python worker.
-REMEMBERED = 1_500_000
+REMEMBERED = 500_000
 
 
 def _windows(text: str) -> list[str]:
@@ -106,7 +106,7 @@ class Scorer(dict):
         return tuple(np.log1p([*counts, len(windows)]))
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def _scorer(toxic: bytes, ordinary: bytes) -> Scorer:
     return Scorer(toxic, ordinary)
 

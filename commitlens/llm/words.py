@@ -15,8 +15,8 @@ import numpy as np
 
 #: Characters that str.split() takes for white space and Unicode does not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
-#: Words remembered per Python worker; they take about 300 MB.
-REMEMBERED = 1_500_000
+#: Words remembered per Python worker; they take about 200 MB.
+REMEMBERED = 1_000_000
 #: Letters below this one are composed already and have one lower-case form.
 _PLAIN_BELOW = "\u0130"
 #: Byte-level BPE writes the bytes that have no visible character from U+0100 on.
@@ -71,7 +71,7 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def word_encoder(path: str) -> WordEncoder:
     """The encoder of a tokenizer file, kept by each Python worker."""
     return WordEncoder(path)
