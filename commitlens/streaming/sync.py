@@ -8,13 +8,19 @@ join the mirror to the batch's winners instead of shuffling the mirror. The stre
 records which landed files were folded, so a rerun picks up only new
 extracts and a stopped run resumes where it left off. ``availableNow``
 processes what has landed and stops, like a scheduled load.
+
+Extracts of any age are folded, so backfills and copies that keep their file
+times are safe. A load that lost its checkpoint folds all extracts again, which
+leaves the mirror as it is; its batches become new versions.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from commitlens.operators.upsert import fold_into_unique_mirror, sync_upsert
@@ -28,6 +34,25 @@ class LoadFailedError(RuntimeError):
     """A landed extract could not be folded into its mirror."""
 
 
+#: Spark skips landed files that are older than this; its default is a week.
+MAX_FILE_AGE = "36500d"
+
+
+def _check_columns(batch: DataFrame, landing: str, schema: StructType) -> None:
+    """Raise MissingColumnError if a landed extract lacks a declared column.
+
+    The stream reads with the declared schema, which would fill such a column
+    with NULLs. Each folder of a batch is one extract, of which one file is
+    looked at; only files' footers are read.
+    """
+    spark = batch.sparkSession
+    folder = F.regexp_replace("_file", "/[^/]*$", "")
+    in_root = F.element_at(F.split(folder, "/"), -1) == landing.rstrip("/").rpartition("/")[2]
+    extract = F.when(in_root, F.col("_file")).otherwise(folder)
+    for row in batch.groupBy(extract).agg(F.min("_file").alias("file")).toLocalIterator():
+        conform(spark.read.option("basePath", landing).parquet(row["file"]), schema)
+
+
 def fold_landing(
     spark: SparkSession,
     landing: str,
@@ -42,30 +67,35 @@ def fold_landing(
 ) -> VersionedTable:
     """Fold every extract landed under ``landing`` into ``mirror`` and stop.
 
-    ``on_batch(old_mirror, new_mirror, batch, batch_id)`` runs after each
+    ``on_batch(old_mirror, new_mirror, batch, version)`` runs after each
     committed version, for callers that maintain derived tables.
     Raises :class:`LoadFailedError` if any micro-batch fails.
     """
     columns = [f.name for f in mirror_schema.fields]
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch finds its version logged: commit() skips the
-        # write, and the hook recomputes from the same versions.
-        old = mirror.read(below=batch_id).select(*columns)
+        # The id in a checkpoint stays while the checkpoint does. A replayed
+        # batch finds its version logged: commit() skips the write, and the
+        # hook recomputes from the same versions.
+        load = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        name = f"{load}/{batch_id}"
+        version = mirror.version_of(name)
+        _check_columns(batch, landing, landing_schema)
+        old = mirror.read(below=version).select(*columns)
         landed = conform(batch, landing_schema)
-        if mirror.latest(below=batch_id) is None:
+        if mirror.latest(below=version) is None:
             # The initial mirror may hold several rows per key.
             new = sync_upsert(old, landed, key, version_col)
         else:
             new = fold_into_unique_mirror(old, landed, key, version_col)
-        path = mirror.commit(new, batch_id)
+        path = mirror.commit(new, version, name)
         if on_batch is not None:
-            on_batch(old, spark.read.format(mirror.fmt).load(path), landed, batch_id)
+            on_batch(old, spark.read.format(mirror.fmt).load(path), landed, version)
 
-    reader = spark.readStream.schema(landing_schema)
+    reader = spark.readStream.schema(landing_schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(landing)
+    stream = reader.parquet(landing).select("*", F.col("_metadata.file_path").alias("_file"))
     query = (
         stream.writeStream.foreachBatch(fold)
         .option("checkpointLocation", checkpoint)

@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 _LOG_SCHEMA = StructType(
-    [StructField("version", LongType(), False), StructField("path", StringType(), False)]
+    [
+        StructField("version", LongType(), False),
+        StructField("path", StringType(), False),
+        StructField("batch", StringType(), True),
+    ]
 )
 
 
@@ -49,6 +53,15 @@ class VersionedTable:
         row = log.orderBy(F.col("version").desc()).select("version", "path").first()
         return None if row is None else (row["version"], row["path"])
 
+    def version_of(self, batch: str) -> int:
+        """The version that ``batch`` was committed as, else the next free one."""
+        log = self._log()
+        row = None if log is None else log.filter(F.col("batch") == batch).select("version").first()
+        if row is not None:
+            return row["version"]
+        newest = self.latest()
+        return 0 if newest is None else newest[0] + 1
+
     def is_logged(self, version: int) -> bool:
         log = self._log()
         return log is not None and log.filter(F.col("version") == version).limit(1).count() > 0
@@ -62,12 +75,15 @@ class VersionedTable:
             raise FileNotFoundError(f"no version of {self.root} and no initial table")
         return self.spark.read.format(self.fmt).load(self.initial)
 
-    def commit(self, df: DataFrame, version: int) -> str:
-        """Write ``df`` as ``version`` unless that version is already logged."""
+    def commit(self, df: DataFrame, version: int, batch: str | None = None) -> str:
+        """Write ``df`` as ``version`` unless that version is already logged.
+
+        ``batch`` names the micro-batch that made it, for ``version_of``.
+        """
         path = f"{self.root}/v{version:010d}"
         if not self.is_logged(version):
             # The folder is unlogged, so no reader can be reading it.
             df.write.mode("overwrite").format(self.fmt).save(path)
-            entry = self.spark.createDataFrame([(version, path)], _LOG_SCHEMA)
+            entry = self.spark.createDataFrame([(version, path, batch)], _LOG_SCHEMA)
             entry.coalesce(1).write.mode("append").parquet(self.log_path)
         return path

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import time
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,3 +98,59 @@ def test_versions_are_never_overwritten(spark, tmp_path):
     assert table.read(below=1).count() == 3
 
 
+
+
+def newer_commit(commits, message):
+    """One stored commit again, with a later load marker and another message."""
+    row = commits.where("sha is not null").orderBy("sha").limit(1)
+    return row.select(
+        *[c for c in commits.columns if c not in ("message", "_fivetran_synced")],
+        F.lit(message).alias("message"),
+        F.lit("2031-01-01 00:00:00").cast("timestamp_ntz").alias("_fivetran_synced"),
+    )
+
+
+@pytest.fixture()
+def load(spark, small_dir, tmp_path):
+    """Fold what lies in a landing folder; returns how many rows have a message."""
+    from commitlens.sources.schemas import COMMIT_KEY, COMMIT_LANDING_SCHEMA, COMMIT_SCHEMA
+    from commitlens.streaming.sync import fold_landing
+
+    mirror = VersionedTable(spark, str(tmp_path / "mirror"), initial=f"{small_dir}/commits.parquet")
+
+    def run(checkpoint="checkpoint"):
+        fold_landing(
+            spark, str(tmp_path / "landing"), COMMIT_LANDING_SCHEMA, mirror, str(tmp_path / checkpoint), COMMIT_KEY, COMMIT_SCHEMA
+        )
+        return lambda message: mirror.read().where(F.col("message") == message).count()
+
+    return run
+
+
+def test_an_old_file_is_folded(spark, small_dir, tmp_path, load):
+    commits = spark.read.parquet(f"{small_dir}/commits.parquet")
+    landing = str(tmp_path / "landing")
+    newer_commit(commits, "first").write.parquet(f"{landing}/extract_id=1")
+    assert load()("first") == 1
+    later = newer_commit(commits, "second").withColumn("_fivetran_synced", F.lit("2032-01-01").cast("timestamp_ntz"))
+    later.write.parquet(f"{landing}/extract_id=2")
+    month_ago = time.time() - 30 * 86_400
+    for file in Path(landing, "extract_id=2").glob("*.parquet"):
+        os.utime(file, (month_ago, month_ago))
+    assert load()("second") == 1
+
+
+def test_a_new_checkpoint_loses_no_extract(spark, small_dir, tmp_path, load):
+    commits = spark.read.parquet(f"{small_dir}/commits.parquet")
+    newer_commit(commits, "first").write.parquet(str(tmp_path / "landing" / "extract_id=1"))
+    load()
+    later = newer_commit(commits, "second").withColumn("_fivetran_synced", F.lit("2032-01-01").cast("timestamp_ntz"))
+    later.write.parquet(str(tmp_path / "landing" / "extract_id=2"))
+    assert load("another-checkpoint")("second") == 1
+
+
+def test_an_extract_without_a_column_raises(spark, small_dir, tmp_path, load):
+    commits = spark.read.parquet(f"{small_dir}/commits.parquet")
+    newer_commit(commits, "x").drop("message").write.parquet(str(tmp_path / "landing" / "extract_id=1"))
+    with pytest.raises(LoadFailedError, match="message"):
+        load()
