@@ -182,26 +182,31 @@ def _links(texts: DataFrame) -> DataFrame:
     return compared.where("similar").select("a", "b")
 
 
-def _classes(documents: DataFrame) -> DataFrame:
+def _numbered(documents: DataFrame) -> DataFrame:
+    """The documents with a number ``_row`` for each row.
+
+    They are stored, as Spark may number the rows of a file differently each
+    time it reads them.
+    """
+    return stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
+def _classes(numbered: DataFrame) -> DataFrame:
     """``row, doc_id, best``: the kept row of the class of every row."""
-    key = F.struct(F.xxhash64("text"), F.xxhash64(F.lit(1), "text")).alias("key")
-    rows = documents.select("doc_id", filled("text").alias("text")).select(
-        "doc_id", "text", key, F.monotonically_increasing_id().alias("row")
-    )
+    key = F.struct(F.xxhash64(filled("text")), F.xxhash64(F.lit(1), filled("text"))).alias("key")
+    rows = numbered.select("doc_id", key, F.col("_row").alias("row"))
     # Of equal texts, the one with the smallest id stands for all.
     first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
     folded = stored(rows.groupBy("key").agg(F.min(first).alias("first")), "distinct")
-    texts = stored(
-        rows.join(folded.select(F.col("first.row").alias("row")), "row", "left_semi").select(F.col("row").alias("id"), "text"),
-        "texts",
-    )
-    root = connected(_links(texts))
+    distinct = folded.select(F.col("first.row").alias("_row"))
+    texts = numbered.join(distinct, "_row", "left_semi").select(F.col("_row").alias("id"), filled("text").alias("text"))
+    root = connected(_links(stored(texts, "texts")))
     named = folded.join(root.withColumnRenamed("id", "_id"), F.col("first.row") == F.col("_id"), "left").select(
         "key", "first", F.coalesce("root", "first.row").alias("root")
     )
     best = named.groupBy("root").agg(F.min("first").alias("best"))
     classes = named.join(best, "root").select("key", "best")
-    return rows.drop("text").join(classes, "key").select("row", "doc_id", "best")
+    return rows.join(classes, "key").select("row", "doc_id", "best")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -213,16 +218,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     they are equal or linked by near duplicates. NULL texts are empty, and
     empty texts form a class like any other.
     """
-    return _classes(documents).select(
+    return _classes(_numbered(documents.select("doc_id", "text"))).select(
         "doc_id", F.col("best.doc_id").alias("class_id"), (F.col("row") == F.col("best.row")).alias("is_kept")
     )
 
 
 def without_duplicates(documents: DataFrame) -> DataFrame:
-    """The one row of each near-duplicate class that ``near_duplicates`` keeps.
-
-    ``documents`` must be read from files, so that its rows come in the same
-    order each time.
-    """
-    kept = _classes(documents).where(F.col("row") == F.col("best.row")).select(F.col("row").alias("_row"))
-    return documents.withColumn("_row", F.monotonically_increasing_id()).join(kept, "_row", "left_semi").drop("_row")
+    """The one row of each near-duplicate class that ``near_duplicates`` keeps."""
+    numbered = _numbered(documents)
+    kept = _classes(numbered).where(F.col("row") == F.col("best.row")).select(F.col("row").alias("_row"))
+    return numbered.join(kept, "_row", "left_semi").drop("_row")

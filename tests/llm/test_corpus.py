@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from itertools import cycle
 
 import numpy as np
 import pandas as pd
@@ -44,6 +45,24 @@ def test_copies_and_near_copies_share_a_class(spark):
     assert set(kept.values()) == {1} and set(kept) == set(classes.values())
 
 
+def test_rows_keep_their_numbers_when_files_are_split_anew(spark, tmp_path, monkeypatch):
+    rows = [(n, prose(n % 60), "a", None, None) for n in range(120)]
+    spark.createDataFrame(rows, SCHEMA).repartition(12).write.parquet(str(tmp_path / "documents"))
+    setting, store, sizes = "spark.sql.files.maxPartitionBytes", near_duplicates.stored, cycle(["1m", "128m"])
+
+    def store_and_split_anew(frame, name):
+        result = store(frame, name)
+        spark.conf.set(setting, next(sizes))
+        return result
+
+    monkeypatch.setattr(near_duplicates, "stored", store_and_split_anew)
+    try:
+        kept = near_duplicates.without_duplicates(spark.read.parquet(str(tmp_path / "documents"))).collect()
+    finally:
+        spark.conf.unset(setting)
+    assert sorted(r.doc_id for r in kept) == list(range(60))
+
+
 def test_no_documents_have_no_classes(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
