@@ -9,12 +9,12 @@ duplicates if aligning them leaves at least 80 % of their shingles in common.
    them in text order. Texts that share content in the same order share
    sketches; the same words in another order do not.
 3. Texts that agree in two neighbouring sketches fall into one bucket. In each
-   bucket every text is compared with the bucket's leader only, so a bucket of
-   any size gives no more candidate pairs than it has texts.
-4. A banded alignment verifies each candidate pair.
-5. Texts that a leader turned down, as happens where many texts share a
-   passage, get finer buckets of three and then four sketches, and new leaders.
-6. Verified pairs are links; linked texts form one class.
+   bucket every text is first compared with the bucket's leader only. That links
+   most near duplicates with no more pairs than a bucket has texts.
+4. Where a bucket still holds texts that no links connect, all pairs of them are
+   compared. So any two texts that share a bucket are linked or were compared.
+5. A banded alignment verifies each pair. Verified pairs are links; linked texts
+   form one class.
 """
 
 from __future__ import annotations
@@ -36,8 +36,6 @@ SIMILARITY = 0.8
 #: Sketches of a text, and so buckets it falls into. A pair of similarity 0.8
 #: shares no bucket in about 1 of 7000 cases, one of 0.9 in 1 of 10 million.
 SKETCHES = 24
-#: Neighbouring sketches that make a bucket, in each turn.
-BUCKET_WIDTHS = (2, 3, 4)
 
 _SEEDS = np.random.default_rng(20).integers(1, 2**63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEPS = np.random.default_rng(21).integers(1, 2**63, WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -80,8 +78,8 @@ def shingles(texts: list[str]) -> list[np.ndarray]:
     return found
 
 
-def buckets(labelled: np.ndarray, width: int = 2) -> np.ndarray:
-    """The buckets of a text: one hash for each ``width`` neighbouring sketches."""
+def buckets(labelled: np.ndarray) -> np.ndarray:
+    """The buckets of a text: one hash for each two neighbouring sketches."""
     ranks = labelled[:, None] * _SEEDS[None, :]
     ranks ^= ranks >> np.uint64(32)
     ranks *= _STEPS[0]
@@ -91,10 +89,7 @@ def buckets(labelled: np.ndarray, width: int = 2) -> np.ndarray:
     second = ranks.argmin(axis=0)
     before, after = labelled[np.minimum(first, second)], labelled[np.maximum(first, second)]
     sketches = _mix(before * _STEPS[1] + after * _STEPS[2] + _SEEDS)
-    joined = sketches.copy()
-    for i in range(1, width):
-        joined = _mix(joined * _STEPS[3] + np.roll(sketches, i))
-    return np.unique(joined)
+    return np.unique(_mix(sketches * _STEPS[3] + np.roll(sketches, 1)))
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
@@ -125,20 +120,17 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
     return common / (total - common)
 
 
-def _bucketed(texts: DataFrame, width: int) -> DataFrame:
-    """``bucket, id`` for every text that has words."""
+def _bucketed(texts: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``bucket, id`` for the ``distinct`` ids of texts that have words."""
 
     def sketch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, found = [], []
-            for id_, labelled in zip(batch["id"].to_pylist(), shingles(batch["text"].to_pylist())):
-                if len(labelled):
-                    found.append(buckets(labelled, width).view(np.int64))
-                    ids.append(np.full(len(found[-1]), id_, np.int64))
-            if ids:
-                yield pa.record_batch([pa.array(np.concatenate(found)), pa.array(np.concatenate(ids))], ["bucket", "id"])
+            found = [buckets(s).view(np.int64) if len(s) else [] for s in shingles(batch["text"].to_pylist())]
+            yield pa.record_batch([batch["id"], pa.array(found, pa.list_(pa.int64()))], ["id", "buckets"])
 
-    return texts.select("id", "text").mapInArrow(sketch_all, "bucket long, id long")
+    # Buckets take less room in a shuffle than the texts do.
+    sketched = texts.mapInArrow(sketch_all, "id long, buckets array<long>")
+    return sketched.join(distinct, "id", "left_semi").select(F.explode("buckets").alias("bucket"), "id")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -159,27 +151,46 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _links(texts: DataFrame) -> DataFrame:
-    """Verified pairs that connect all near duplicates."""
-    compared, waiting = None, texts
-    for width in BUCKET_WIDTHS:
-        placed = stored(_bucketed(waiting, width), "buckets")
-        # The leader is random, but mostly the same in all buckets of a text.
-        rank = F.struct(F.xxhash64("id", F.lit(width)), "id")
-        leaders = placed.groupBy("bucket").agg(F.min(rank)["id"].alias("leader"), F.count("*").alias("n")).where("n > 1")
-        pairs = (
-            placed.join(leaders.drop("n"), "bucket")
-            .where("id != leader")
-            .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
-            .distinct()
-        )
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        verified = stored(_verified(pairs, texts), "verified")
-        compared = verified if compared is None else compared.union(verified)
-        refused = verified.where("not similar").select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        waiting = texts.join(refused, "id", "left_semi")
-    return compared.where("similar").select("a", "b")
+def _led(placed: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of every text with the leader of each of its buckets."""
+    # The leader is random, but mostly the same in all buckets of a text.
+    rank = F.struct(F.xxhash64("id"), "id")
+    leaders = placed.groupBy("bucket").agg(F.min(rank)["id"].alias("leader"), F.count("*").alias("n")).where("n > 1")
+    return (
+        placed.join(leaders.drop("n"), "bucket")
+        .where("id != leader")
+        .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
+        .distinct()
+    )
+
+
+def _apart(placed: DataFrame, root: DataFrame) -> DataFrame:
+    """All pairs ``a, b`` that share a bucket but not a component.
+
+    In each bucket, the texts outside its largest component meet all others, so
+    a bucket that lies in one component gives no pairs.
+    """
+    members = placed.join(root, "id", "left").select("bucket", "id", F.coalesce("root", "id").alias("root"))
+    sizes = members.groupBy("bucket", "root").count()
+    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("n"))
+    mixed = stored(members.join(largest.where("n > 1").drop("n"), "bucket"), "mixed")
+    outside = mixed.where("root != largest").select("bucket", F.col("id").alias("_id"), F.col("root").alias("_root"))
+    return (
+        mixed.join(outside, "bucket")
+        .where("root != _root and (root = largest or id < _id)")
+        .select(F.least("id", "_id").alias("a"), F.greatest("id", "_id").alias("b"))
+        .distinct()
+    )
+
+
+def _components(texts: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``id, root`` of all texts that have near duplicates."""
+    placed = stored(_bucketed(texts, distinct), "buckets")
+    led = stored(_verified(_led(placed), texts), "verified")
+    root = connected(led.where("similar"))
+    rest = _apart(placed, root).join(led, ["a", "b"], "left_anti")
+    found = stored(_verified(rest, texts).where("similar"), "verified")
+    return connected(found.select("a", "b").union(root.select("id", "root")))
 
 
 def _numbered(documents: DataFrame) -> DataFrame:
@@ -193,14 +204,13 @@ def _numbered(documents: DataFrame) -> DataFrame:
 
 def _classes(numbered: DataFrame) -> DataFrame:
     """``row, doc_id, best``: the kept row of the class of every row."""
+    texts = numbered.select(F.col("_row").alias("id"), filled("text").alias("text"))
     key = F.struct(F.xxhash64(filled("text")), F.xxhash64(F.lit(1), filled("text"))).alias("key")
     rows = numbered.select("doc_id", key, F.col("_row").alias("row"))
     # Of equal texts, the one with the smallest id stands for all.
     first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
     folded = stored(rows.groupBy("key").agg(F.min(first).alias("first")), "distinct")
-    distinct = folded.select(F.col("first.row").alias("_row"))
-    texts = numbered.join(distinct, "_row", "left_semi").select(F.col("_row").alias("id"), filled("text").alias("text"))
-    root = connected(_links(stored(texts, "texts")))
+    root = _components(texts, folded.select(F.col("first.row").alias("id")))
     named = folded.join(root.withColumnRenamed("id", "_id"), F.col("first.row") == F.col("_id"), "left").select(
         "key", "first", F.coalesce("root", "first.row").alias("root")
     )

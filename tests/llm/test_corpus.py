@@ -45,6 +45,20 @@ def test_copies_and_near_copies_share_a_class(spark):
     assert set(kept.values()) == {1} and set(kept) == set(classes.values())
 
 
+def test_a_text_near_only_one_of_many_edited_copies_joins_them(spark):
+    words = prose("base", 400).split()
+
+    def changed(places, mark):
+        return " ".join(f"{mark}{n}" if n in places else w for n, w in enumerate(words))
+
+    rows = [(n, changed({5 + n}, "copy"), "a", None, None) for n in range(300)]
+    for n in range(10):
+        near, far = set(range(20 + n, 380, 60)), set(range(40 + n, 400, 45))
+        rows += [(1000 + n, changed(near, f"x{n}x"), "a", None, None), (2000 + n, changed(near | far, f"x{n}x"), "a", None, None)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.class_id for r in found} == {0}
+
+
 def test_rows_keep_their_numbers_when_files_are_split_anew(spark, tmp_path, monkeypatch):
     rows = [(n, prose(n % 60), "a", None, None) for n in range(120)]
     spark.createDataFrame(rows, SCHEMA).repartition(12).write.parquet(str(tmp_path / "documents"))
