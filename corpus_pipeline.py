@@ -40,8 +40,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents into training sequences of 4096 tokens."""
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    """Pack the documents into training sequences of 4096 tokens, numbered in the
+    order that the documents were written in."""
+    ordered = packing.in_stretches(docs.select("doc_id", "text"))
+    return packing.pack_documents(ordered, tokenizer_file("word_bpe_49k.json")).drop("stretch")
 
 
 STAGES = [

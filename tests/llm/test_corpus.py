@@ -162,3 +162,14 @@ def test_every_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path):
             assert stage(spark, last.limit(0), str(tmp_path)).count() == 0
             assert {r.mix_slot for r in docs.where("doc_id < 40").collect()} == set(range(40)), "columns keep their values"
     assert {r.doc_id for r in docs.collect()} == {*range(40), None}
+
+
+def test_the_first_sequences_hold_the_sources_in_their_target_shares(spark, tmp_path):
+    rows = [(n, prose(n, 60), "small" if n % 6 == 0 else "large") for n in range(12_000)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents"))
+    corpus_pipeline.mix_sources(spark, spark.read.parquet(str(tmp_path / "documents")), "").write.parquet(str(tmp_path / "mixed"))
+    pieces = corpus_pipeline.pack_sequences(spark, spark.read.parquet(str(tmp_path / "mixed")), "").toPandas()
+    assert sorted(pieces["doc_id"]) == list(range(12_000))
+    first = pieces[pieces["sequence_id"] <= pieces["sequence_id"].drop_duplicates().quantile(0.4, "lower")]
+    share = first["length"][first["doc_id"] % 6 == 0].sum() / first["length"].sum()
+    assert abs(share - 1 / (1 + 5**0.7)) < 0.03
