@@ -7,6 +7,10 @@ aligns the containers of all other pages with it. Text that is the same on the
 aligned pages belongs to the template, and slots whose text varies hold content.
 The wrapper of a host says which slots those are.
 
+Containers that the pattern lacks, as in a second layout of the host, are told
+apart by their path of labels: they hold content unless pages repeat their text.
+Numbers in names, such as that of a post, make no difference to a label.
+
 Menus, adverts and footers vary as well on many sites, so containers that name
 themselves as such are never content. Where content slots lie in an element that
 marks an article, that whole element is the article, with its constant parts.
@@ -20,6 +24,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,9 +50,10 @@ _CHROME = re.compile(
 )
 _HEADER = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])", re.IGNORECASE)
 _ARTICLE = ("article", "main")
+_NUMBER = re.compile(r"\d+")
 _DROPPED = re.compile(rf"<!--.*?(?:-->|$)|<!\[CDATA\[|<({_SILENT})\b[^>]*>.*?(?:</\1\s*>|$)", re.DOTALL | re.IGNORECASE)
 _TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""")
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 
 @dataclass
@@ -85,7 +91,7 @@ def slots(page: str) -> Node:
                 # A header within an article is the article's own.
                 header = (name == "header" or _HEADER.search(own)) and "article" not in names
                 chrome = header or (name in _ASIDE and name != "header") or _CHROME.search(own)
-                node = Node(f"{name}.{own}" if own else name, path[-1].aside or bool(chrome))
+                node = Node(f"{name}.{_NUMBER.sub('0', own)}" if own else name, path[-1].aside or bool(chrome))
                 path[-1].children.append(node)
                 path.append(node)
                 names.append(name)
@@ -148,13 +154,28 @@ def decode(outline: str) -> Node:
     return path[0].children[0]
 
 
-def main_text(page: Node, content: set[int], pattern: Node) -> str:
+def _unaligned(page: Node, aligned: list[Node]) -> Iterator[tuple[Node, int]]:
+    """Containers with text that the pattern lacks, each with a hash of its path."""
+    known = {id(node) for node in aligned}
+    waiting = [(page, page.label)]
+    while waiting:
+        node, path = waiting.pop()
+        if node.blocks and not node.aside and id(node) not in known:
+            yield node, zlib.crc32(path.encode())
+        waiting += [(child, f"{path}>{child.label}") for child in node.children]
+
+
+def main_text(page: Node, content: set[int], pattern: Node, repeated: set[int] = frozenset()) -> str:
     """Blocks in the content slots of a page, in page order.
 
+    Containers that the pattern lacks count as well, but for ``repeated`` paths.
+
     A page that has no text in these slots shows its largest container instead.
     """
     numbers = {id(node): n for n, node in enumerate(_walk(pattern))}
-    chosen = [own for own, theirs in match(page, pattern)[1] if numbers[id(theirs)] in content]
+    pairs = match(page, pattern)[1]
+    chosen = [own for own, theirs in pairs if numbers[id(theirs)] in content]
+    chosen += [node for node, path in _unaligned(page, [own for own, _ in pairs]) if path not in repeated]
     parents = {id(child): node for node in _walk(page) for child in node.children}
     articles = []
     for node in chosen:
@@ -191,7 +212,8 @@ def _patterns(pages: DataFrame) -> DataFrame:
 
 
 def _wrappers(pages: DataFrame) -> DataFrame:
-    """``host, content``: numbers of the pattern's slots that hold the article."""
+    """``host, content, repeated``: numbers of the pattern's slots that hold the
+    article, and paths outside the pattern whose text is part of the template."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -199,20 +221,29 @@ def _wrappers(pages: DataFrame) -> DataFrame:
             for name, pattern, page in zip(*(batch[c].to_pylist() for c in ("host", "pattern", "html"))):
                 tree = decode(pattern)
                 numbers = {id(node): n for n, node in enumerate(_walk(tree))}
-                for own, theirs in match(slots(page), tree)[1]:
-                    if own.blocks and not own.aside:
-                        text = "\n".join(t for _, t in own.blocks)
-                        rows.append((name, numbers[id(theirs)], zlib.crc32(text.encode())))
-            columns = zip(*rows) if rows else [[]] * 3
-            kinds = (pa.string(), pa.int32(), pa.int64())
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["host", "slot", "text"])
-
-    found = pages.select("host", "pattern", "html").mapInArrow(align, "host string, slot int, text long")
-    slot = found.groupBy("host", "slot").agg((F.min("text") != F.max("text")).alias("varies"))
+                parsed = slots(page)
+                pairs = match(parsed, tree)[1]
+                found = [(own, True, numbers[id(theirs)]) for own, theirs in pairs if own.blocks and not own.aside]
+                found += [(node, False, path) for node, path in _unaligned(parsed, [own for own, _ in pairs])]
+                for node, aligned, slot in found:
+                    text = "\n".join(t for _, t in node.blocks)
+                    rows.append((name, aligned, slot, zlib.crc32(text.encode())))
+            columns = zip(*rows) if rows else [[]] * 4
+            kinds = (pa.string(), pa.bool_(), pa.int64(), pa.int64())
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["host", "aligned", "slot", "text"])
+
+    found = pages.select("host", "pattern", "html").mapInArrow(align, "host string, aligned boolean, slot long, text long")
+    slot = found.groupBy("host", "aligned", "slot").agg(
+        (F.min("text") != F.max("text")).alias("varies"), F.count("*").alias("n")
+    )
     # Where nothing on a host varies, its pages show all they have. A pattern
     # has few slots, so the sets are small.
-    varying = F.collect_set(F.when(F.col("varies"), F.col("slot")))
-    return slot.groupBy("host").agg(F.when(F.size(varying) > 0, varying).otherwise(F.collect_set("slot")).alias("content"))
+    varying = F.collect_set(F.when(F.col("aligned") & F.col("varies"), F.col("slot")))
+    shown = F.collect_set(F.when(F.col("aligned"), F.col("slot")))
+    repeated = F.collect_set(F.when(~F.col("aligned") & ~F.col("varies") & (F.col("n") > 1), F.col("slot")))
+    return slot.groupBy("host").agg(
+        F.when(F.size(varying) > 0, varying).otherwise(shown).alias("content"), repeated.alias("repeated")
+    )
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -228,14 +259,14 @@ def extract(pages: DataFrame) -> DataFrame:
     wrappers = stored(patterns.join(_wrappers(sources.join(patterns, "host")), "host", "left"), "wrappers")
 
     @F.pandas_udf("string")
-    def text_of(html_, pattern, content):
+    def text_of(html_, pattern, content, repeated):
         trees = {p: decode(p) for p in set(pattern)}
-        chosen = [set() if c is None else set(c) for c in content]
-        return html_.combine(pattern, lambda h, p: (h, p)).to_frame("page").assign(content=chosen).apply(
-            lambda row: main_text(slots(row["page"][0]), row["content"], trees[row["page"][1]]), axis=1, result_type="reduce"
-        ).astype(object)
+        known = ([set() if c is None else set(c) for c in column] for column in (content, repeated))
+        return pd.Series(
+            [main_text(slots(h), shown, trees[p], again) for h, p, shown, again in zip(html_, pattern, *known)], dtype=object
+        )
 
     joined = rows.join(wrappers.withColumnRenamed("host", "_host"), "_host")
-    text = joined.withColumn("text", text_of("_html", "pattern", "content"))
+    text = joined.withColumn("text", text_of("_html", "pattern", "content", "repeated"))
     kept = [c for c in pages.columns if c not in ("text", "n_chars")]
     return text.select(*kept, "text", F.length("text").cast("long").alias("n_chars"))

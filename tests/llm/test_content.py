@@ -43,6 +43,16 @@ def page(title, body):
     )
 
 
+def test_articles_with_names_of_their_own_and_second_layouts_are_found(spark):
+    top = "<div id=top>Our site</div>"
+    rows = [(n, f"{top}<article id='post-{n}' data-id={n}><p>Story {n}</article>") for n in range(4)]
+    rows += [(10 + n, f"{top}<article id='{name}'><p>Tale {n}</article>") for n, name in enumerate(["fox", "owl"])]
+    rows += [(20 + n, f"{top}<section class=wide><div class=motto>Read on</div><div class=body>Report {n}</div></section>") for n in range(2)]
+    table = spark.createDataFrame([(n, "http://a.example/x", html) for n, html in rows], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in pages.extract(table).collect()}
+    assert found == {n: f"Story {n}" for n in range(4)} | {10: "Tale 0", 11: "Tale 1", 20: "Report 0", 21: "Report 1"}
+
+
 def test_page_texts_leave_out_the_template(spark):
     rows = [
         (1, "http://a.example/1", page("A", "<article><h1>A &amp; B</h1><p>First  one<p>Licence</p><div class=ad>Buy</div></article>"), "x"),
