@@ -43,6 +43,19 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def unused(frame: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of the frame has it."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def without(frame: DataFrame, *names: str) -> list[F.Column]:
+    """All columns of a frame but those that an operator is about to add."""
+    return [F.col(f"`{c}`") for c in frame.columns if c.lower() not in names]
+
+
 def shielded(documents: DataFrame, operate: Callable[[DataFrame], DataFrame], needs: tuple[str, ...]) -> DataFrame:
     """Apply an operator that keeps or orders rows, whatever else they hold.
 

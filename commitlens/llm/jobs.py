@@ -12,7 +12,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import counts, mixing, near_duplicates, neighbours, packing, pages, quality, token_files, toxicity
+from . import (
+    counts,
+    filter_audit,
+    infilling,
+    language,
+    mixing,
+    near_duplicates,
+    neighbours,
+    packing,
+    pages,
+    quality,
+    token_files,
+    toxicity,
+)
 from .frames import shared_folder, table
 
 
@@ -53,7 +66,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def is_held_out() -> F.Column:
-    """Documents whose labels train no toxicity model: a third, by their id."""
+    """Documents that train no model, so that they can test it: a third, by their id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
 
 
@@ -82,3 +95,32 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into as few sequences of 4096 tokens as possible."""
     return packing.pack_documents(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from those that name theirs."""
+    documents = table(spark, folder, "documents")
+    model = language.learn(documents.where(~is_held_out()))
+    return language.with_language(documents, model).select(
+        "doc_id", is_held_out().alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
+    )
+
+
+def infilled_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Check sums of every document's fill-in-the-middle text and of the text
+    that is restored from it."""
+    made = infilling.with_infilling(table(spark, folder, "documents").select("doc_id", "text"))
+    return made.select("doc_id", "infilling.*").select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored("output", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each filter removes from each source in every order of the filters."""
+    return filter_audit.filter_audit(table(spark, folder, "documents"), table(spark, folder, "labels"))
