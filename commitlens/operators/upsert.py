@@ -1,53 +1,42 @@
 """Keyed upserts that keep a raw table a mirror of its source.
 
 Rule: per non-NULL key the row with the newest load marker wins; on equal
-markers a batch row beats a mirror row and a later extract beats an earlier
-one; a row hash settles what is left, so reruns pick the same row. Rows with
-a NULL key can never be matched: each distinct one is kept once. There are
-no deletes.
+markers a landed row beats a mirror row and a later extract beats an earlier
+one; what is left goes to the row that is greatest by its columns in table
+order (NULL lowest, text by code point). Rows with a NULL key can never be
+matched: each distinct one is kept once. There are no deletes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SOURCE = "__source_rank"
-_EXTRACT = "__extract_rank"
-_ROW_HASH = "__row_hash"
-_RANK = "__rank"
+#: The extract that a row came from; NULL for rows that no extract brought.
+EXTRACT = "_extract"
+_RANK = "_rank"
 
 
-def _ranked_union(
-    current: DataFrame, batch: DataFrame, columns: list[str], order_col: str | None
-) -> DataFrame:
-    mirror = current.select(
-        *columns, F.lit(0).alias(_SOURCE), F.lit(None).cast("bigint").alias(_EXTRACT)
-    )
-    extract = F.col(order_col).cast("bigint") if order_col else F.lit(None).cast("bigint")
-    landed = batch.select(*columns, F.lit(1).alias(_SOURCE), extract.alias(_EXTRACT))
-    return mirror.unionByName(landed)
+def extract_rank(landed: DataFrame, extract_col: str | None = "extract_id") -> Column:
+    """The rank of landed rows on equal markers: above mirror rows, by extract."""
+    lowest = F.lit(-(2**63))
+    return F.coalesce(F.col(extract_col).cast("bigint"), lowest) if extract_col in landed.columns else lowest
 
 
-def newest_per_key(rows: DataFrame, key: str, version_col: str, columns: list[str]) -> DataFrame:
-    """Keep one row per non-NULL key: newest marker, then source, extract, hash.
+def newest(
+    rows: DataFrame, key: str, columns: list[str], version_col: str, within: list[str] | None = None, last: str | None = None
+) -> DataFrame:
+    """The row of each key that the rule keeps, and each distinct keyless row.
 
-    ``row_number() == 1`` lets Spark insert a partial group limit before the
-    shuffle, so repeated deliveries of a key are cut map-side.
+    ``rows`` has ``columns`` and ``EXTRACT``. Keys are compared within equal
+    values of ``within``. Of otherwise equal rows, one with a false ``last``
+    stays. ``row_number() == 1`` lets Spark insert a partial group limit before
+    the shuffle, so repeated deliveries of a key are cut map-side.
     """
-    order = Window.partitionBy(key).orderBy(
-        F.col(version_col).desc_nulls_last(),
-        F.col(_SOURCE).desc(),
-        F.col(_EXTRACT).desc_nulls_last(),
-        F.col(_ROW_HASH).desc(),
-    )
-    return (
-        rows.filter(F.col(key).isNotNull())
-        .withColumn(_ROW_HASH, F.xxhash64(*columns))
-        .withColumn(_RANK, F.row_number().over(order))
-        .filter(F.col(_RANK) == 1)
-        .select(*columns)
-    )
+    row = F.struct(*columns)
+    order = [F.col(version_col).desc_nulls_last(), F.col(EXTRACT).desc_nulls_last(), row.desc()]
+    window = Window.partitionBy(*(within or []), key, F.when(F.col(key).isNull(), row)).orderBy(*order, *([last] if last else []))
+    return rows.withColumn(_RANK, F.row_number().over(window)).where(F.col(_RANK) == 1).drop(_RANK)
 
 
 def sync_upsert(
@@ -63,69 +52,12 @@ def sync_upsert(
     marker) never replaces a newer row.
     """
     columns = current.columns
-    order_col = batch_order_col if batch_order_col in batch.columns else None
-    union = _ranked_union(current, batch, columns, order_col)
-    keyed = newest_per_key(union, key, version_col, columns)
-    keyless = union.filter(F.col(key).isNull()).select(*columns).distinct()
-    return keyed.unionByName(keyless)
+    mirror = current.select(*columns, F.lit(None).cast("bigint").alias(EXTRACT))
+    landed = batch.select(*columns, extract_rank(batch, batch_order_col).alias(EXTRACT))
+    return newest(mirror.unionByName(landed), key, columns, version_col).select(*columns)
 
 
 def current_state(mirror: DataFrame, key: str, version_col: str = "_fivetran_synced") -> DataFrame:
     """Collapse a mirror that holds several versions per key to its newest rows."""
-    empty = mirror.limit(0)
-    return sync_upsert(empty, mirror, key, version_col, batch_order_col=None)
-
-
-def fold_into_unique_mirror(
-    current: DataFrame,
-    batch: DataFrame,
-    key: str,
-    version_col: str = "_fivetran_synced",
-    batch_order_col: str | None = "extract_id",
-) -> DataFrame:
-    """:func:`sync_upsert` for a mirror already holding one row per non-NULL key.
-
-    Only the batch is ranked per key. Mirror rows are then kept or replaced
-    by joining the mirror to the batch winners' (key, marker) pairs, a set
-    the size of the batch: when it is under the broadcast threshold Spark
-    broadcasts it, and the mirror is scanned and rewritten without being
-    shuffled. Gives the same rows as :func:`sync_upsert` on such a mirror.
-    """
-    columns = current.columns
-    order_col = batch_order_col if batch_order_col in batch.columns else None
-    extract = F.col(order_col).cast("bigint") if order_col else F.lit(None).cast("bigint")
-    landed = batch.select(*columns, F.lit(1).alias(_SOURCE), extract.alias(_EXTRACT))
-    winners = newest_per_key(landed, key, version_col, columns)
-    marks = winners.select(
-        F.col(key).alias("__batch_key"),
-        F.col(version_col).alias("__batch_mark"),
-    )
-
-    def mirror_wins(mark: F.Column) -> F.Column:
-        # Newest marker wins, a NULL marker loses, and a tie goes to the batch.
-        batch_mark = F.col("__batch_mark")
-        return (
-            F.when(batch_mark.isNull() & mark.isNull(), F.lit(False))
-            .when(batch_mark.isNull(), F.lit(True))
-            .when(mark.isNull(), F.lit(False))
-            .otherwise(batch_mark < mark)
-        )
-
-    mirror = current.filter(F.col(key).isNotNull())
-    matched = mirror.join(marks, mirror[key] == F.col("__batch_key"), "left")
-    kept = matched.filter(
-        F.col("__batch_key").isNull() | mirror_wins(F.col(version_col))
-    ).select(*columns)
-    stale_keys = (
-        mirror.select(key, version_col)
-        .join(marks, F.col(key) == F.col("__batch_key"))
-        .filter(mirror_wins(F.col(version_col)))
-        .select(F.col(key).alias("__stale_key"))
-    )
-    applied = winners.join(stale_keys, F.col(key) == F.col("__stale_key"), "left_anti")
-    keyless = (
-        current.filter(F.col(key).isNull())
-        .unionByName(batch.filter(F.col(key).isNull()).select(*columns))
-        .distinct()
-    )
-    return kept.unionByName(applied.select(*columns)).unionByName(keyless)
+    rows = mirror.withColumn(EXTRACT, F.lit(None).cast("bigint"))
+    return newest(rows, key, mirror.columns, version_col).select(*mirror.columns)

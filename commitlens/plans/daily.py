@@ -5,14 +5,14 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitlens.operators.quality import check_fresh_load
 from commitlens.plans.marts import RefreshResult, refresh_marts
 from commitlens.sources.io import materialize_table
+from commitlens.streaming.mirror import Mirror
 from commitlens.streaming.pipeline import sync_mirror
-from commitlens.streaming.versioned import VersionedTable
 
 
 @dataclass
@@ -22,11 +22,10 @@ class DailyRun:
 
 
 def daily_refresh(
-    spark: SparkSession,
     repository_landing: str,
     commit_landing: str,
-    repositories: VersionedTable,
-    commits: VersionedTable,
+    repositories: Mirror,
+    commits: Mirror,
     load_marks: DataFrame,
     state_root: str,
     marts_root: str,
@@ -41,9 +40,8 @@ def daily_refresh(
     stored under ``state_root/freshness``; it reports and never gates.
     """
     root = state_root.rstrip("/")
-    sync_mirror(spark, repository_landing, repositories, f"{root}/checkpoints/repositories",
-                "repositories")
-    sync_mirror(spark, commit_landing, commits, f"{root}/checkpoints/commits", "commits")
+    sync_mirror(repository_landing, repositories, f"{root}/checkpoints/repositories")
+    sync_mirror(commit_landing, commits, f"{root}/checkpoints/commits")
     repos, coms = repositories.read(), commits.read()
     marks = load_marks.filter(F.col("table_name").isin("repositories", "commits"))
     freshness = materialize_table(

@@ -25,7 +25,9 @@ from commitlens.plans import marts as mk
 from commitlens.plans.workspace import new_run_dir
 from commitlens.sources import io
 from commitlens.sources.jdbc import replicate_tables as copy_over_jdbc
-from commitlens.sources.schemas import COMMIT_KEY, REPOSITORY_KEY
+from commitlens.sources.schemas import COMMIT_KEY, COMMIT_LANDING_SCHEMA, COMMIT_SCHEMA, REPOSITORY_KEY
+from commitlens.streaming.activity import StoredActivity
+from commitlens.streaming.pipeline import commit_mirror
 
 # Identity pattern of the owner whose commits the reports single out.
 OWNER_EMAIL = "me@example.com"
@@ -476,21 +478,36 @@ def replicate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_activity_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the fact from the raw mirrors, fold all landed extracts in, then
-    rewrite only the repository-days the fold changed."""
-    from commitlens.streaming.activity import StoredActivity
-
+    """Store the activity of the raw mirrors, fold all landed extracts in, then
+    add what the fold changed to the stored activity."""
     run = new_run_dir(spark, "incremental_activity_refresh")
-    old_repos, old_commits = repositories(spark, data_dir), commits(spark, data_dir)
-    repo_batch, commit_batch = repository_landing(spark, data_dir), commit_landing(spark, data_dir)
+    mirror = commit_mirror(spark, f"{run}/commits", _path(data_dir, "commits"))
     fact = StoredActivity(spark, f"{run}/activity", OWNER_EMAIL)
-    fact.build(old_repos, old_commits)
-    new_repos = io.materialize_table(
-        sync_upsert(old_repos, repo_batch, REPOSITORY_KEY), f"{run}/repositories"
-    )
-    new_commits = io.materialize_table(
-        sync_upsert(old_commits, commit_batch, COMMIT_KEY), f"{run}/commits"
-    )
-    changed = fact.changed_days(old_commits, new_commits, commit_batch, old_repos, repo_batch)
-    fact.refresh(new_repos, new_commits, changed, f"{run}/staging")
-    return fact.read()
+    fact.refresh(mirror)
+    mirror.fold(commit_landing(spark, data_dir))
+    fact.refresh(mirror)
+    repos = io.materialize_table(synced_repositories(spark, data_dir), f"{run}/repositories")
+    return fact.read(repos)
+
+
+def versioned_commit_mirror(spark: SparkSession, data_dir: str, keep: int = 5) -> DataFrame:
+    """Fold the landed commit extracts in one by one, each making a version of the
+    mirror, and return what each version changed.
+
+    The last ``keep`` versions stay readable.
+    """
+    run = new_run_dir(spark, "versioned_commit_mirror")
+    landing = io.materialize_table(commit_landing(spark, data_dir), f"{run}/landing", ["extract_id"])
+    mirror = commit_mirror(spark, f"{run}/commits", _path(data_dir, "commits"), keep=keep)
+    latest = mirror.fold(io.conform(landing, COMMIT_LANDING_SCHEMA).limit(0))
+    changes = f"{run}/changes"
+    # Versions build on each other. The list has one entry per extract.
+    for (extract,) in landing.select("extract_id").distinct().orderBy("extract_id").collect():
+        version = mirror.fold(io.conform(landing.where(F.col("extract_id") == extract), COMMIT_LANDING_SCHEMA))
+        if version != latest:
+            mirror.changes(version).withColumn("extract_id", F.lit(extract)).write.mode("append").parquet(changes)
+            latest = version
+    schema = f"change string, {', '.join(f'{f.name} {f.dataType.simpleString()}' for f in COMMIT_SCHEMA)}, extract_id bigint"
+    # Without any change there are no files, only the folder.
+    spark.createDataFrame([], schema).write.mode("append").parquet(changes)
+    return spark.read.schema(schema).parquet(changes).select("extract_id", "change", *COMMIT_SCHEMA.names)

@@ -334,6 +334,7 @@ UNION ALL SELECT 'load_marks', CAST(count(*) AS BIGINT) FROM load_marks"""
 SYNC_COMMITS_AVAILABLE_NOW = UPSERT_COMMIT_BATCH
 SYNC_REPOSITORIES_AVAILABLE_NOW = UPSERT_REPOSITORY_BATCH
 SYNC_RESUME_AFTER_STOP = UPSERT_COMMIT_BATCH
+SYNC_BACKFILL_LOST_CHECKPOINT = UPSERT_COMMIT_BATCH
 DAILY_REFRESH = CHECKS_AFTER_SYNC
 STREAMING_REPO_DAILY_ACTIVITY = ACTIVITY_AFTER_SYNC
 STREAMING_WEEKLY_COMMIT_SHARE = WEEKLY_SHARE_AFTER_SYNC

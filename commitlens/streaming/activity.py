@@ -1,262 +1,93 @@
-"""A stored daily activity fact kept current by rewriting only what changed.
+"""A stored daily activity summary, kept current in layers.
 
-The fact is stored with one extra column, ``source_repository_id`` (the
-repository id of the commits a row summarises, which the fact itself shows
-as NULL for unknown repositories), partitioned into hash buckets of that id.
-After a load, only the repository-days the load can have changed are
-recomputed from the new mirrors; the buckets holding them are rewritten
-with dynamic partition overwrite, and all other buckets stay untouched.
+The summary holds commits per repository id and day. What a load changes is the
+difference between two versions of the commit mirror, counted over the parts in
+which they differ. Each refresh appends that difference as a layer; the summary
+is the sum of its layers. So no stored file is ever rewritten, and a refresh that
+breaks off leaves the summary as it was. After ``MAX_LAYERS`` refreshes the
+layers are added up into one.
+
+Repositories' names are joined when the fact is read: a rename reaches every day
+without touching any.
 """
 
 from __future__ import annotations
 
-import math
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitlens.functions.expressions import calendar_day, is_mine, to_timestamp_ntz
-from commitlens.operators.models import ACTIVITY_COLUMNS
-
-SOURCE_ID = "source_repository_id"
-BUCKET = "bucket"
-# Bucket sizing: target bytes of one stored bucket file, and the bytes one
-# fact row takes in compressed Parquet (eight narrow columns).
-BUCKET_BYTES = 64 * 1024 * 1024
-ROW_BYTES = 48
-# Small facts still spread over up to this many buckets (or the shuffle
-# partitions, if fewer), so a refresh leaves most of them untouched.
-MIN_BUCKETS = 256
-
-
-def _bucket(col: F.Column, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
-
-
-def _daily_flags(commits: DataFrame, me: str) -> DataFrame:
-    return commits.select(
-        "repository_id",
-        calendar_day(to_timestamp_ntz(F.col("committer_date"))).alias("commit_date"),
-        is_mine(F.col("committer_email"), me).alias("is_mine"),
-    )
+from commitlens.operators import models as m
+from commitlens.streaming.mirror import Mirror
 
-
-def _summarise(daily: DataFrame) -> DataFrame:
-    return daily.groupBy("repository_id", "commit_date").agg(
-        F.count(F.lit(1)).alias("commit_count"),
-        F.count_if(F.col("is_mine")).alias("my_commit_count"),
-    )
-
-
-def _attach(summary: DataFrame, repositories: DataFrame) -> DataFrame:
-    """Left-join summary rows to repository rows, keeping the summary key."""
-    s = summary.alias("s")
-    r = repositories.select(
-        F.col("id").alias("r_id"), F.col("name").alias("r_name"), F.col("full_name").alias("r_full")
-    )
-    return s.join(r, F.col("s.repository_id") == F.col("r_id"), "left").select(
-        F.col("r_id").alias("repository_id"),
-        F.col("r_name").alias("repo_name"),
-        F.col("r_full").alias("repo_full_name"),
-        F.col("s.commit_date").alias("commit_date"),
-        F.col("s.commit_count").alias("commit_count"),
-        F.col("s.my_commit_count").alias("my_commit_count"),
-        F.col("s.repository_id").alias(SOURCE_ID),
-    )
+#: A summary of more layers than this is compacted.
+MAX_LAYERS = 20
+_SUMMARY = "repository_id bigint, commit_date date, commit_count bigint, my_commit_count bigint"
+_LOG = "refresh bigint, mirror_version bigint, layers array<string>"
 
 
 class StoredActivity:
-    """The daily activity fact stored under ``root``, maintained incrementally."""
-
-    def __init__(self, spark: SparkSession, root: str, me: str, buckets: int | None = None) -> None:
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.me = me
-        # ``buckets`` applies to a build; by default the count is sized from
-        # the fact. Once built, the stored count is used by every session.
-        self._requested = buckets
-        self._buckets: int | None = None
-
-    @property
-    def buckets(self) -> int:
-        """Hash buckets of the stored fact, as recorded when it was built."""
-        if self._buckets is None:
-            self._buckets = int(self.spark.read.parquet(self._built_marker).first()["buckets"])
-        return self._buckets
-
-    def _sized_buckets(self, rows: int) -> int:
-        if self._requested:
-            return self._requested
-        floor = min(int(self.spark.conf.get("spark.sql.shuffle.partitions")), MIN_BUCKETS)
-        return max(1, floor, math.ceil(rows * ROW_BYTES / BUCKET_BYTES))
+    """The daily activity of the owner ``me``, stored under ``root``."""
 
-    @property
-    def table_path(self) -> str:
-        return f"{self.root}/fact"
+    def __init__(self, spark: SparkSession, root: str, me: str, max_layers: int = MAX_LAYERS) -> None:
+        self.spark, self.root, self.me, self.max_layers = spark, root.rstrip("/"), me, max_layers
 
-    def stored(self) -> DataFrame:
-        return self.spark.read.parquet(self.table_path)
-
-    def read(self) -> DataFrame:
-        """The fact as readers see it: the six activity columns."""
-        return self.stored().select(*ACTIVITY_COLUMNS)
-
-    @staticmethod
-    def _write(df: DataFrame, path: str, dynamic: bool) -> None:
-        # One task per bucket writes it, so each bucket is one file rather
-        # than one file per task that happened to hold some of its rows.
-        writer = df.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET)
-        writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static").parquet(path)
-
-    @property
-    def _built_marker(self) -> str:
-        return f"{self.root}/_built"
-
-    def is_built(self) -> bool:
+    def _latest(self):
         try:
-            self.spark.read.parquet(self._built_marker)
-            return True
+            log = self.spark.read.schema(_LOG).parquet(f"{self.root}/refreshes")
         except AnalysisException:
-            return False
-
-    def build(self, repositories: DataFrame, commits: DataFrame) -> DataFrame:
-        """Store the fact in full from the given mirrors, then mark it built.
+            return None
+        return log.orderBy(F.desc("refresh")).first()
 
-        The fact is first written unbucketed, so its row count (read from
-        Parquet footers) sizes the buckets without a second pass over the
-        commits. The marker records the bucket count.
-        """
-        fact = _attach(_summarise(_daily_flags(commits, self.me)), repositories)
-        staged = f"{self.root}/_build"
-        fact.write.mode("overwrite").parquet(staged)
-        rows = self.spark.read.parquet(staged)
-        buckets = self._sized_buckets(rows.count())
-        self._write(
-            rows.withColumn(BUCKET, _bucket(F.col(SOURCE_ID), buckets)), self.table_path, dynamic=False
-        )
-        self.spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(
-            self._built_marker
-        )
-        self._buckets = buckets
-        return self.read()
-
-    def changed_days(
-        self,
-        old_commits: DataFrame,
-        new_commits: DataFrame,
-        commit_batch: DataFrame | None = None,
-        old_repositories: DataFrame | None = None,
-        repository_batch: DataFrame | None = None,
-        mirrors_unique: bool = False,
-    ) -> DataFrame:
-        """(source repository id, day) groups a load can have changed.
-
-        The days of every mirror version of a landed sha (before and after
-        the fold) and every stored day of a landed repository id, whose name
-        may have changed. Unless ``mirrors_unique`` says the old mirrors
-        already hold one row per key (true for any mirror the upsert wrote),
-        keys repeated in the old mirrors count as changed too, since the fold
-        collapses them.
-        """
-        def days(commits: DataFrame) -> DataFrame:
-            return _daily_flags(commits, self.me).select(
-                F.col("repository_id").alias(SOURCE_ID), "commit_date"
-            )
-
-        def stored_days(ids: DataFrame) -> DataFrame:
-            return self.stored().select(SOURCE_ID, "commit_date").join(ids, SOURCE_ID, "left_semi")
+    def _sum(self, layers: list[str]) -> DataFrame:
+        rows = self.spark.read.schema(_SUMMARY).parquet(*layers)
+        return self._net(rows)
 
-        parts = []
-        shas = []
-        if commit_batch is not None:
-            shas.append(commit_batch.select("sha").filter(F.col("sha").isNotNull()))
-            parts.append(days(commit_batch.filter(F.col("sha").isNull())))
-        if not mirrors_unique:
-            shas.append(
-                old_commits.filter(F.col("sha").isNotNull())
-                .groupBy("sha").count().filter(F.col("count") > 1).select("sha")
-            )
-            parts.append(days(old_commits.filter(F.col("sha").isNull())))
-        if shas:
-            touched = shas[0]
-            for more in shas[1:]:
-                touched = touched.unionByName(more)
-            touched = touched.distinct()
-            for side in (old_commits, new_commits):
-                parts.append(days(side.join(touched, "sha", "left_semi")))
-        ids = []
-        if repository_batch is not None:
-            ids.append(repository_batch.select(F.col("id").alias(SOURCE_ID)))
-        if old_repositories is not None and not mirrors_unique:
-            ids.append(
-                old_repositories.groupBy("id").count().filter(F.col("count") > 1)
-                .select(F.col("id").alias(SOURCE_ID))
-            )
-        if ids:
-            repo_ids = ids[0]
-            for more in ids[1:]:
-                repo_ids = repo_ids.unionByName(more)
-            repo_ids = repo_ids.filter(F.col(SOURCE_ID).isNotNull()).distinct()
-            parts.append(stored_days(repo_ids))
-            # Days of commits that were orphans until this repository landed.
-            parts.append(days(new_commits.join(
-                repo_ids.withColumnRenamed(SOURCE_ID, "repository_id"), "repository_id", "left_semi"
-            )))
-        if not parts:
-            return self.spark.createDataFrame([], f"{SOURCE_ID} bigint, commit_date date")
-        changed = parts[0]
-        for part in parts[1:]:
-            changed = changed.unionByName(part)
-        return changed.distinct()
+    @staticmethod
+    def _net(rows: DataFrame) -> DataFrame:
+        counts = [F.sum(c).alias(c) for c in ("commit_count", "my_commit_count")]
+        return rows.groupBy("repository_id", "commit_date").agg(*counts)
 
-    def refresh(
-        self,
-        repositories: DataFrame,
-        new_commits: DataFrame,
-        changed: DataFrame,
-        staging: str,
-    ) -> int:
-        """Recompute the changed days from the new mirrors and rewrite their buckets.
+    def refresh(self, commits: Mirror) -> int:
+        """Take in what changed in the mirror since the last refresh.
 
-        Returns the number of buckets rewritten (0 when nothing changed).
+        Returns the number of repository-days that changed, 0 if none did. The
+        first refresh counts all commits.
         """
-        # The changed days are written out first: part of them is derived
-        # from the stored fact, which this refresh then overwrites, so they
-        # must not be recomputed from lineage after that.
-        root = staging.rstrip("/")
-        changed.withColumn(BUCKET, _bucket(F.col(SOURCE_ID), self.buckets)).write.mode(
-            "overwrite"
-        ).parquet(f"{root}/changed")
-        changed = self.spark.read.parquet(f"{root}/changed")
-        buckets = [r[BUCKET] for r in changed.select(BUCKET).distinct().collect()]
-        if not buckets:
+        latest, version = self._latest(), commits.version()
+        seen = None if latest is None or latest["mirror_version"] < 0 else commits.version(latest["mirror_version"])
+        summary = lambda rows: m.repo_daily_commit_summary(m.stg_commit(rows), self.me)
+        if latest is None:
+            delta, layers = summary(commits.rows(version)), []
+        elif version == seen:
             return 0
-        keys = changed.select(F.col(SOURCE_ID).alias("k_id"), F.col("commit_date").alias("k_day"))
-        daily = _daily_flags(new_commits, self.me)
-        on_key = daily["repository_id"].eqNullSafe(keys["k_id"]) & daily["commit_date"].eqNullSafe(
-            keys["k_day"]
-        )
-        recomputed = _attach(
-            _summarise(daily.join(keys, on_key, "left_semi")), repositories
-        ).withColumn(BUCKET, _bucket(F.col(SOURCE_ID), self.buckets))
-        stored = self.stored().filter(F.col(BUCKET).isin(buckets))
-        kept = stored.join(
-            keys,
-            stored[SOURCE_ID].eqNullSafe(keys["k_id"])
-            & stored["commit_date"].eqNullSafe(keys["k_day"]),
-            "left_anti",
-        )
-        columns = ACTIVITY_COLUMNS + [SOURCE_ID, BUCKET]
-        rewritten = kept.select(*columns).unionByName(recomputed.select(*columns))
-        # Stage first: the buckets being replaced are also being read.
-        self._write(rewritten, f"{root}/rows", dynamic=False)
-        staged = self.spark.read.parquet(f"{root}/rows")
-        self._write(staged, self.table_path, dynamic=True)
-        # A bucket whose days all moved away has no staged rows; replace
-        # it with an empty partition so its old rows do not linger.
-        filled = {r[BUCKET] for r in staged.select(BUCKET).distinct().collect()}
-        empty = staged.drop(BUCKET).limit(0)
-        for bucket in sorted(set(buckets) - filled):
-            empty.write.mode("overwrite").parquet(f"{self.table_path}/{BUCKET}={bucket}")
-        return len(buckets)
+        else:
+            before, after = commits.differing(seen, version)
+            gone = summary(before).withColumns({c: -F.col(c) for c in ("commit_count", "my_commit_count")})
+            delta, layers = self._net(summary(after).unionByName(gone)).where("commit_count != 0 or my_commit_count != 0"), latest["layers"]
+        added = self._write(delta)
+        changed = self.spark.read.schema(_SUMMARY).parquet(added).count()
+        layers = [*layers, added]
+        if len(layers) > self.max_layers:
+            layers = [self._write(self._sum(layers).where("commit_count != 0"))]
+        entry = (0 if latest is None else latest["refresh"] + 1, -1 if version is None else version.number, layers)
+        self.spark.createDataFrame([entry], _LOG).coalesce(1).write.mode("append").parquet(f"{self.root}/refreshes")
+        return changed
+
+    def _write(self, rows: DataFrame) -> str:
+        path = f"{self.root}/layers/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return path
+
+    def summary(self) -> DataFrame:
+        """Commits and own commits per repository id and day."""
+        latest = self._latest()
+        if latest is None:
+            raise FileNotFoundError(f"no activity is stored under {self.root}")
+        return self._sum(latest["layers"]).where("commit_count != 0")
+
+    def read(self, repositories: DataFrame) -> DataFrame:
+        """The daily activity fact, with the names that repositories have now."""
+        return m.fct_repo_daily_activity(self.summary(), m.dim_repository(m.stg_repository(repositories)))

@@ -1,15 +1,15 @@
-"""Streaming loads that also keep the stored daily activity fact current.
+"""Streaming loads of both mirrors, and the activity fact kept current by them.
 
-Both landing folders are read as file streams with ``availableNow``
-triggers: repository extracts first, then commit extracts. After each
-micro-batch is folded into its mirror, the repository-days it can have
-changed are recomputed into the stored fact. Every step is recomputed from
-committed mirror versions, so a replayed micro-batch rewrites the same rows
-and a restart adds nothing.
+Both landing folders are read as file streams with ``availableNow`` triggers:
+repository extracts first, then commit extracts. After each micro-batch of
+commits, the stored activity takes in what changed in the mirror. It remembers
+the mirror version that it has seen, so a restart adds nothing twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from commitlens.sources.schemas import (
@@ -21,84 +21,49 @@ from commitlens.sources.schemas import (
     REPOSITORY_SCHEMA,
 )
 from commitlens.streaming.activity import StoredActivity
+from commitlens.streaming.mirror import Mirror, Version
 from commitlens.streaming.sync import fold_landing
-from commitlens.streaming.versioned import VersionedTable
+
+
+def repository_mirror(spark: SparkSession, root: str, initial: str | None = None, **options) -> Mirror:
+    """The mirror of the repository table; ``options`` are those of ``Mirror``."""
+    return Mirror(spark, root, REPOSITORY_SCHEMA, REPOSITORY_KEY, initial, **options)
+
+
+def commit_mirror(spark: SparkSession, root: str, initial: str | None = None, **options) -> Mirror:
+    """The mirror of the commit table; ``options`` are those of ``Mirror``."""
+    return Mirror(spark, root, COMMIT_SCHEMA, COMMIT_KEY, initial, **options)
 
 
 def sync_mirror(
-    spark: SparkSession,
     landing: str,
-    mirror: VersionedTable,
+    mirror: Mirror,
     checkpoint: str,
-    kind: str,
     max_files_per_trigger: int | None = None,
-    on_batch=None,
-) -> VersionedTable:
-    """Fold landed repository or commit extracts (``kind``) into ``mirror``."""
-    if kind == "repositories":
-        schema, landing_schema, key = REPOSITORY_SCHEMA, REPOSITORY_LANDING_SCHEMA, REPOSITORY_KEY
-    elif kind == "commits":
-        schema, landing_schema, key = COMMIT_SCHEMA, COMMIT_LANDING_SCHEMA, COMMIT_KEY
-    else:
-        raise ValueError(f"unknown mirror kind: {kind}")
-    return fold_landing(
-        spark,
-        landing,
-        landing_schema,
-        mirror,
-        checkpoint,
-        key,
-        schema,
-        max_files_per_trigger=max_files_per_trigger,
-        on_batch=on_batch,
-    )
+    on_version: Callable[[Version], None] | None = None,
+) -> Mirror:
+    """Fold landed repository or commit extracts into their mirror."""
+    schema = REPOSITORY_LANDING_SCHEMA if mirror.key == REPOSITORY_KEY else COMMIT_LANDING_SCHEMA
+    return fold_landing(landing, schema, mirror, checkpoint, max_files_per_trigger, on_version)
 
 
 def stream_activity(
-    spark: SparkSession,
     repository_landing: str,
     commit_landing: str,
-    repositories: VersionedTable,
-    commits: VersionedTable,
+    repositories: Mirror,
+    commits: Mirror,
     fact: StoredActivity,
     state_root: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Fold both landing streams into the mirrors and keep ``fact`` current.
 
-    ``state_root`` holds the two stream checkpoints and staging folders; it
-    must stay the same across runs for restarts to resume.
+    ``state_root`` holds the two stream checkpoints; it must stay the same
+    across runs for restarts to resume.
     """
-    root = state_root.rstrip("/")
-    if not fact.is_built():
-        fact.build(repositories.read(), commits.read())
-
-    def after_repositories(old: DataFrame, new: DataFrame, batch: DataFrame, batch_id: int) -> None:
-        current_commits = commits.read()
-        changed = fact.changed_days(
-            current_commits,
-            current_commits,
-            old_repositories=old,
-            repository_batch=batch,
-            mirrors_unique=repositories.latest(below=batch_id) is not None,
-        )
-        fact.refresh(new, current_commits, changed, f"{root}/staging/repositories-{batch_id}")
-
-    def after_commits(old: DataFrame, new: DataFrame, batch: DataFrame, batch_id: int) -> None:
-        changed = fact.changed_days(
-            old,
-            new,
-            commit_batch=batch,
-            mirrors_unique=commits.latest(below=batch_id) is not None,
-        )
-        fact.refresh(repositories.read(), new, changed, f"{root}/staging/commits-{batch_id}")
-
-    sync_mirror(
-        spark, repository_landing, repositories, f"{root}/checkpoints/repositories",
-        "repositories", max_files_per_trigger, after_repositories,
-    )
-    sync_mirror(
-        spark, commit_landing, commits, f"{root}/checkpoints/commits",
-        "commits", max_files_per_trigger, after_commits,
-    )
-    return fact.read()
+    root = f"{state_root.rstrip('/')}/checkpoints"
+    sync_mirror(repository_landing, repositories, f"{root}/repositories", max_files_per_trigger)
+    sync_mirror(commit_landing, commits, f"{root}/commits", max_files_per_trigger, lambda _: fact.refresh(commits))
+    # Also where no extract landed, or the last run broke off before its refresh.
+    fact.refresh(commits)
+    return fact.read(repositories.read())

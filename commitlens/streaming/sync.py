@@ -1,17 +1,14 @@
 """Incremental loads of landed extracts into the mirrors with Structured Streaming.
 
-A file stream over the landing folder feeds ``foreachBatch``; each
-micro-batch folds its extracts into the newest mirror version with the keyed
-upsert and writes the result as the next version. Versions the fold wrote
-hold one row per key, so later micro-batches rank only the landed rows and
-join the mirror to the batch's winners instead of shuffling the mirror. The stream's checkpoint
-records which landed files were folded, so a rerun picks up only new
-extracts and a stopped run resumes where it left off. ``availableNow``
-processes what has landed and stops, like a scheduled load.
+A file stream over the landing folder feeds ``foreachBatch``; each micro-batch
+folds its extracts into the mirror. The stream's checkpoint records which
+landed files were folded, so a rerun picks up only new extracts and a stopped
+run resumes where it left off. ``availableNow`` processes what has landed and
+stops, like a scheduled load.
 
 Extracts of any age are folded, so backfills and copies that keep their file
 times are safe. A load that lost its checkpoint folds all extracts again, which
-leaves the mirror as it is; its batches become new versions.
+leaves the mirror as it is.
 """
 
 from __future__ import annotations
@@ -21,13 +18,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from commitlens.operators.upsert import fold_into_unique_mirror, sync_upsert
 from commitlens.sources.io import conform
-from commitlens.streaming.versioned import VersionedTable
-
-BatchHook = Callable[[DataFrame, DataFrame, DataFrame, int], None]
+from commitlens.streaming.mirror import Mirror, Version
 
 
 class LoadFailedError(RuntimeError):
@@ -37,62 +31,61 @@ class LoadFailedError(RuntimeError):
 #: Spark skips landed files that are older than this; its default is a week.
 MAX_FILE_AGE = "36500d"
 
+#: What Spark reads where a file lacks a column, by type.
+_ABSENT = {
+    "string": "'(column is missing)'",
+    "bigint": f"cast('{-(2**63)}' as bigint)",
+    "timestamp_ntz": "timestamp_ntz'0001-01-01 00:00:00'",
+    "boolean": "true",
+}
+
+
+def _marking_absent(schema: StructType) -> StructType:
+    """The schema under which missing columns read as the values of ``_ABSENT``
+    instead of NULL."""
+    default = lambda field: {"EXISTS_DEFAULT": _ABSENT[field.dataType.simpleString()]}
+    return StructType([StructField(f.name, f.dataType, f.nullable, default(f)) for f in schema.fields])
+
 
 def _check_columns(batch: DataFrame, landing: str, schema: StructType) -> None:
-    """Raise MissingColumnError if a landed extract lacks a declared column.
+    """Raise MissingColumnError if any landed file lacks a declared column.
 
-    The stream reads with the declared schema, which would fill such a column
-    with NULLs. Each folder of a batch is one extract, of which one file is
-    looked at; only files' footers are read.
+    One aggregation over the batch finds files in which a column never differs
+    from the value that marks absence. Only of those, which are hardly any in a
+    sound load, the driver reads the footers.
     """
-    spark = batch.sparkSession
-    folder = F.regexp_replace("_file", "/[^/]*$", "")
-    in_root = F.element_at(F.split(folder, "/"), -1) == landing.rstrip("/").rpartition("/")[2]
-    extract = F.when(in_root, F.col("_file")).otherwise(folder)
-    for row in batch.groupBy(extract).agg(F.min("_file").alias("file")).toLocalIterator():
-        conform(spark.read.option("basePath", landing).parquet(row["file"]), schema)
+    absent = [F.bool_and(F.col(f.name).eqNullSafe(F.expr(_ABSENT[f.dataType.simpleString()]))) for f in schema.fields]
+    suspects = batch.groupBy("_file").agg(F.greatest(*absent).alias("suspect")).where("suspect").select("_file")
+    for row in suspects.toLocalIterator():
+        conform(batch.sparkSession.read.option("basePath", landing).parquet(row["_file"]), schema)
 
 
 def fold_landing(
-    spark: SparkSession,
     landing: str,
     landing_schema: StructType,
-    mirror: VersionedTable,
+    mirror: Mirror,
     checkpoint: str,
-    key: str,
-    mirror_schema: StructType,
-    version_col: str = "_fivetran_synced",
     max_files_per_trigger: int | None = None,
-    on_batch: BatchHook | None = None,
-) -> VersionedTable:
+    on_version: Callable[[Version], None] | None = None,
+) -> Mirror:
     """Fold every extract landed under ``landing`` into ``mirror`` and stop.
 
-    ``on_batch(old_mirror, new_mirror, batch, version)`` runs after each
-    committed version, for callers that maintain derived tables.
-    Raises :class:`LoadFailedError` if any micro-batch fails.
+    ``on_version`` is called with the mirror's version after each micro-batch,
+    for callers that maintain derived tables. Raises :class:`LoadFailedError` if
+    any micro-batch fails.
     """
-    columns = [f.name for f in mirror_schema.fields]
+    spark = mirror.spark
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        # The id in a checkpoint stays while the checkpoint does. A replayed
-        # batch finds its version logged: commit() skips the write, and the
-        # hook recomputes from the same versions.
-        load = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
-        name = f"{load}/{batch_id}"
-        version = mirror.version_of(name)
+        # The id in a checkpoint stays while the checkpoint does, so a replayed
+        # batch is known by its name.
+        stream = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
         _check_columns(batch, landing, landing_schema)
-        old = mirror.read(below=version).select(*columns)
-        landed = conform(batch, landing_schema)
-        if mirror.latest(below=version) is None:
-            # The initial mirror may hold several rows per key.
-            new = sync_upsert(old, landed, key, version_col)
-        else:
-            new = fold_into_unique_mirror(old, landed, key, version_col)
-        path = mirror.commit(new, version, name)
-        if on_batch is not None:
-            on_batch(old, spark.read.format(mirror.fmt).load(path), landed, version)
-
-    reader = spark.readStream.schema(landing_schema).option("maxFileAge", MAX_FILE_AGE)
+        version = mirror.fold(conform(batch, landing_schema), f"{stream}/{batch_id}")
+        if on_version is not None:
+            on_version(version)
+
+    reader = spark.readStream.schema(_marking_absent(landing_schema)).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(landing).select("*", F.col("_metadata.file_path").alias("_file"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from commitlens.operators import models as m
@@ -17,6 +18,7 @@ from commitlens.sources.schemas import (
     REPOSITORY_SCHEMA,
 )
 from commitlens.streaming.activity import StoredActivity
+from commitlens.streaming.pipeline import commit_mirror
 
 ME = "me@example.com"
 T0 = dt.datetime(2025, 1, 1)
@@ -63,38 +65,69 @@ def test_refresh_on_made_up_changes(spark, tmp_path):
         ],
         COMMIT_LANDING_SCHEMA,
     )
-    fact = StoredActivity(spark, str(tmp_path / "fact"), ME, buckets=4)
-    fact.build(repos, commits)
-    assert bag(fact.read()) == bag(m.daily_activity(repos, commits, ME))
-
-    new_repos = io.materialize_table(sync_upsert(repos, repo_batch, "id"), str(tmp_path / "r"))
-    new_commits = io.materialize_table(sync_upsert(commits, commit_batch, "sha"), str(tmp_path / "c"))
-    changed = fact.changed_days(commits, new_commits, commit_batch, repos, repo_batch)
-    fact.refresh(new_repos, new_commits, changed, str(tmp_path / "stage1"))
-    assert bag(fact.read()) == bag(m.daily_activity(new_repos, new_commits, ME))
-
-    # Nothing new landed: nothing is rewritten.
-    empty_commits = commit_batch.limit(0)
-    empty_repos = repo_batch.limit(0)
-    changed = fact.changed_days(
-        new_commits, new_commits, empty_commits, new_repos, empty_repos, mirrors_unique=True
-    )
-    assert fact.refresh(new_repos, new_commits, changed, str(tmp_path / "stage2")) == 0
-    assert bag(fact.read()) == bag(m.daily_activity(new_repos, new_commits, ME))
+    commits.write.parquet(str(tmp_path / "raw"))
+    mirror = commit_mirror(spark, str(tmp_path / "mirror"), str(tmp_path / "raw"))
+    fact = StoredActivity(spark, str(tmp_path / "fact"), ME)
+    fact.refresh(mirror)
+    assert bag(fact.read(repos)) == bag(m.daily_activity(repos, commits, ME))
 
+    new_repos, new_commits = sync_upsert(repos, repo_batch, "id"), sync_upsert(commits, commit_batch, "sha")
+    mirror.fold(commit_batch)
+    assert fact.refresh(mirror) == 4  # one day each of three repositories, and a keyless commit's
+    assert bag(fact.read(new_repos)) == bag(m.daily_activity(new_repos, new_commits, ME))
+
+    # Nothing new landed: nothing changes.
+    mirror.fold(commit_batch.limit(0))
+    assert fact.refresh(mirror) == 0
+    assert bag(fact.read(new_repos)) == bag(m.daily_activity(new_repos, new_commits, ME))
+
+
+@pytest.fixture()
+def small(spark, tmp_path):
+    """A mirror of made-up commits, one a day, and its stored activity."""
+    rows = [commit(f"s{i}", i % 3 + 1, f"2024-01-{i + 1:02} 10:00:00") for i in range(20)]
+    spark.createDataFrame(rows, COMMIT_SCHEMA).write.parquet(str(tmp_path / "raw"))
+    mirror = commit_mirror(spark, str(tmp_path / "mirror"), str(tmp_path / "raw"))
+    fact = StoredActivity(spark, str(tmp_path / "fact"), ME, max_layers=3)
+    fact.refresh(mirror)
+    return mirror, fact
+
+
+def moved(spark, sha, day, extract):
+    row = commit(sha, 2, f"2025-01-{day:02} 10:00:00", ME, T1 + dt.timedelta(extract))
+    return spark.createDataFrame([row + (extract,)], COMMIT_LANDING_SCHEMA)
+
+
+def expected(mirror):
+    return bag(m.repo_daily_commit_summary(m.stg_commit(mirror.read()), ME))
 
-def test_bucket_emptied_by_a_move(spark, tmp_path):
-    repos = spark.createDataFrame([repo(1, "a"), repo(2, "b")], REPOSITORY_SCHEMA)
-    commits = spark.createDataFrame([commit("s1", 1, "2024-01-01 10:00:00")], COMMIT_SCHEMA)
-    fact = StoredActivity(spark, str(tmp_path / "fact"), ME, buckets=64)
-    fact.build(repos, commits)
-    batch = spark.createDataFrame(
-        [commit("s1", 2, "2024-01-02 10:00:00", marker=T1) + (1,)], COMMIT_LANDING_SCHEMA
-    )
-    new_commits = io.materialize_table(sync_upsert(commits, batch, "sha"), str(tmp_path / "c"))
-    changed = fact.changed_days(commits, new_commits, batch, mirrors_unique=True)
-    fact.refresh(repos, new_commits, changed, str(tmp_path / "stage"))
-    assert bag(fact.read()) == bag(m.daily_activity(repos, new_commits, ME))
+
+def test_layers_are_added_and_compacted(spark, small):
+    mirror, fact = small
+    for n in range(1, 7):
+        before = set(fact._latest()["layers"])
+        mirror.fold(moved(spark, f"s{n % 4}", n, n))
+        assert fact.refresh(mirror) == 2  # the day that lost the commit and the one that got it
+        layers = fact._latest()["layers"]
+        assert before < set(layers) or len(layers) == 1
+        assert bag(fact.summary()) == expected(mirror)
+
+
+def test_an_interrupted_refresh_loses_nothing(spark, small, monkeypatch):
+    mirror, fact = small
+    before = bag(fact.summary())
+    mirror.fold(moved(spark, "s1", 5, 1))
+
+    def crash(_, rows):
+        raise OSError("made-up crash while a layer is written")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(StoredActivity, "_write", crash)
+        fact.refresh(mirror)
+    assert bag(fact.summary()) == before
+    mirror.fold(moved(spark, "s2", 6, 2))
+    fact.refresh(mirror)
+    assert bag(fact.summary()) == expected(mirror)
 
 
 def test_refresh_on_given_tables(spark, small_dir, tmp_path):
@@ -102,40 +135,12 @@ def test_refresh_on_given_tables(spark, small_dir, tmp_path):
     commits = io.source_commit(spark, f"{small_dir}/commits.parquet")
     repo_batch = io.source_repository_landing(spark, f"{small_dir}/repository_landing.parquet")
     commit_batch = io.source_commit_landing(spark, f"{small_dir}/commit_landing.parquet")
-    fact = StoredActivity(spark, str(tmp_path / "fact"), ME, buckets=8)
-    fact.build(repos, commits)
-    new_repos = io.materialize_table(sync_upsert(repos, repo_batch, "id"), str(tmp_path / "r"))
-    new_commits = io.materialize_table(sync_upsert(commits, commit_batch, "sha"), str(tmp_path / "c"))
-    changed = fact.changed_days(commits, new_commits, commit_batch, repos, repo_batch)
-    fact.refresh(new_repos, new_commits, changed, str(tmp_path / "stage"))
-    assert bag(fact.read()) == bag(m.daily_activity(new_repos, new_commits, ME))
-    assert fact.read().filter(F.col("repository_id").isNull()).count() > 0
-
-
-def test_bucket_count_is_kept_with_the_fact(spark, tmp_path):
-    repos = spark.createDataFrame([repo(1, "a"), repo(2, "b"), repo(3, "c")], REPOSITORY_SCHEMA)
-    commits = spark.createDataFrame(
-        [commit(f"s{i}", i % 3 + 1, f"2024-01-0{i % 5 + 1} 10:00:00") for i in range(12)],
-        COMMIT_SCHEMA,
-    )
-    root = str(tmp_path / "fact")
-    built = StoredActivity(spark, root, ME)
-    built.build(repos, commits)
-    default = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 256)
-    assert built.buckets == default
-    # Another session setting and another requested count: the stored
-    # count still decides which bucket a changed day lives in.
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "3")
-    try:
-        reopened = StoredActivity(spark, root, ME, buckets=64)
-        assert reopened.buckets == default
-        batch = spark.createDataFrame(
-            [commit("s0", 2, "2024-02-01 10:00:00", marker=T1) + (1,)], COMMIT_LANDING_SCHEMA
-        )
-        new_commits = io.materialize_table(sync_upsert(commits, batch, "sha"), str(tmp_path / "c"))
-        changed = reopened.changed_days(commits, new_commits, batch, mirrors_unique=True)
-        reopened.refresh(repos, new_commits, changed, str(tmp_path / "stage"))
-        assert bag(reopened.read()) == bag(m.daily_activity(repos, new_commits, ME))
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    mirror = commit_mirror(spark, str(tmp_path / "mirror"), f"{small_dir}/commits.parquet")
+    fact = StoredActivity(spark, str(tmp_path / "fact"), ME)
+    fact.refresh(mirror)
+    mirror.fold(commit_batch)
+    fact.refresh(mirror)
+    new_repos, new_commits = sync_upsert(repos, repo_batch, "id"), sync_upsert(commits, commit_batch, "sha")
+    found = fact.read(new_repos)
+    assert bag(found) == bag(m.daily_activity(new_repos, new_commits, ME))
+    assert found.filter(F.col("repository_id").isNull()).count() > 0

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from commitlens.plans import marts as mk
 from commitlens.plans.daily import daily_refresh
 from commitlens.sources import io
+from commitlens.streaming.pipeline import commit_mirror, repository_mirror
 from commitlens.streaming.sync import LoadFailedError
-from commitlens.streaming.versioned import VersionedTable
 
 ME = "me@example.com"
 AS_OF = dt.date(2025, 3, 3)
@@ -74,11 +74,10 @@ def test_failed_load_stops_before_the_marts(spark, small_dir, tmp_path):
     marts_root = str(tmp_path / "marts")
     with pytest.raises(LoadFailedError):
         daily_refresh(
-            spark,
             landing,
             commit_landing,
-            VersionedTable(spark, str(tmp_path / "mr"), initial=f"{small_dir}/repositories.parquet"),
-            VersionedTable(spark, str(tmp_path / "mc"), initial=f"{small_dir}/commits.parquet"),
+            repository_mirror(spark, str(tmp_path / "mr"), f"{small_dir}/repositories.parquet"),
+            commit_mirror(spark, str(tmp_path / "mc"), f"{small_dir}/commits.parquet"),
             io.source_load_marks(spark, f"{small_dir}/load_marks.parquet"),
             str(tmp_path / "state"),
             marts_root,

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from commitlens.operators.upsert import sync_upsert
 from commitlens.sources import io
-from commitlens.streaming.pipeline import sync_mirror
+from commitlens.streaming.pipeline import commit_mirror, sync_mirror
 from commitlens.streaming.sync import LoadFailedError
-from commitlens.streaming.versioned import VersionedTable
 
 
 def land(df, folder, first=None, last=None):
@@ -42,27 +41,27 @@ def test_available_now_equals_batch_upsert_and_rerun_adds_nothing(spark, small_d
     _, landing, expected = inputs
     folder = str(tmp_path / "landing")
     land(landing, folder)
-    mirror = VersionedTable(spark, str(tmp_path / "mirror"), initial=f"{small_dir}/commits.parquet")
-    sync_mirror(spark, folder, mirror, str(tmp_path / "ck"), "commits")
-    first = mirror.latest()
+    mirror = commit_mirror(spark, str(tmp_path / "mirror"), f"{small_dir}/commits.parquet")
+    sync_mirror(folder, mirror, str(tmp_path / "ck"))
+    first = mirror.version()
     assert bag(mirror.read()) == expected
-    sync_mirror(spark, folder, mirror, str(tmp_path / "ck"), "commits")
-    assert mirror.latest() == first
+    sync_mirror(folder, mirror, str(tmp_path / "ck"))
+    assert mirror.version() == first
     assert bag(mirror.read()) == expected
 
 
 def test_stopped_run_resumes_to_the_same_mirror(spark, small_dir, inputs, tmp_path):
     _, landing, expected = inputs
     folder = str(tmp_path / "landing")
-    mirror = VersionedTable(spark, str(tmp_path / "mirror"), initial=f"{small_dir}/commits.parquet")
+    mirror = commit_mirror(spark, str(tmp_path / "mirror"), f"{small_dir}/commits.parquet")
     land(landing, folder, 1, 15)
-    sync_mirror(spark, folder, mirror, str(tmp_path / "ck"), "commits")
-    partial = mirror.latest()
+    sync_mirror(folder, mirror, str(tmp_path / "ck"))
+    partial, before = mirror.version(), bag(mirror.read())
     land(landing, folder, 16)
-    sync_mirror(spark, folder, mirror, str(tmp_path / "ck"), "commits", max_files_per_trigger=3)
-    assert mirror.latest()[0] > partial[0]
+    sync_mirror(folder, mirror, str(tmp_path / "ck"), max_files_per_trigger=3)
+    assert mirror.version().number > partial.number
     # The version read before the restart is still there, unchanged.
-    assert spark.read.parquet(partial[1]).count() > 0
+    assert bag(mirror.read(partial.number)) == before
     assert bag(mirror.read()) == expected
 
 
@@ -70,8 +69,8 @@ def test_one_extract_per_micro_batch_gives_the_same_mirror(spark, small_dir, inp
     _, landing, expected = inputs
     folder = str(tmp_path / "landing")
     land(landing, folder)
-    mirror = VersionedTable(spark, str(tmp_path / "mirror"), initial=f"{small_dir}/commits.parquet")
-    sync_mirror(spark, folder, mirror, str(tmp_path / "ck"), "commits", max_files_per_trigger=1)
+    mirror = commit_mirror(spark, str(tmp_path / "mirror"), f"{small_dir}/commits.parquet")
+    sync_mirror(folder, mirror, str(tmp_path / "ck"), max_files_per_trigger=1)
     assert bag(mirror.read()) == expected
 
 
@@ -82,22 +81,10 @@ def test_failed_load_raises(spark, small_dir, tmp_path):
     )
     folder = str(tmp_path / "landing")
     bad.write.parquet(folder)
-    mirror = VersionedTable(spark, str(tmp_path / "mirror"), initial=f"{small_dir}/commits.parquet")
+    mirror = commit_mirror(spark, str(tmp_path / "mirror"), f"{small_dir}/commits.parquet")
     with pytest.raises(LoadFailedError):
-        sync_mirror(spark, folder, mirror, str(tmp_path / "ck"), "commits")
-    assert mirror.latest() is None
-
-
-def test_versions_are_never_overwritten(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "t"))
-    path = table.commit(spark.range(3), 0)
-    table.commit(spark.range(10), 0)
-    assert spark.read.parquet(path).count() == 3
-    table.commit(spark.range(5), 1)
-    assert table.read().count() == 5
-    assert table.read(below=1).count() == 3
-
-
+        sync_mirror(folder, mirror, str(tmp_path / "ck"))
+    assert mirror.version() is None
 
 
 def newer_commit(commits, message):
@@ -113,15 +100,10 @@ def newer_commit(commits, message):
 @pytest.fixture()
 def load(spark, small_dir, tmp_path):
     """Fold what lies in a landing folder; returns how many rows have a message."""
-    from commitlens.sources.schemas import COMMIT_KEY, COMMIT_LANDING_SCHEMA, COMMIT_SCHEMA
-    from commitlens.streaming.sync import fold_landing
-
-    mirror = VersionedTable(spark, str(tmp_path / "mirror"), initial=f"{small_dir}/commits.parquet")
+    mirror = commit_mirror(spark, str(tmp_path / "mirror"), f"{small_dir}/commits.parquet")
 
     def run(checkpoint="checkpoint"):
-        fold_landing(
-            spark, str(tmp_path / "landing"), COMMIT_LANDING_SCHEMA, mirror, str(tmp_path / checkpoint), COMMIT_KEY, COMMIT_SCHEMA
-        )
+        sync_mirror(str(tmp_path / "landing"), mirror, str(tmp_path / checkpoint))
         return lambda message: mirror.read().where(F.col("message") == message).count()
 
     return run
@@ -154,3 +136,21 @@ def test_an_extract_without_a_column_raises(spark, small_dir, tmp_path, load):
     newer_commit(commits, "x").drop("message").write.parquet(str(tmp_path / "landing" / "extract_id=1"))
     with pytest.raises(LoadFailedError, match="message"):
         load()
+
+
+def test_one_incomplete_file_of_an_extract_raises(spark, small_dir, tmp_path, load):
+    commits = spark.read.parquet(f"{small_dir}/commits.parquet")
+    extract = str(tmp_path / "landing" / "extract_id=1")
+    newer_commit(commits, "whole").write.parquet(extract)
+    newer_commit(commits, "x").drop("message").write.mode("append").parquet(extract)
+    with pytest.raises(LoadFailedError, match="message"):
+        load()
+
+
+def test_a_later_extract_wins_though_folded_first(spark, small_dir, tmp_path, load):
+    commits = spark.read.parquet(f"{small_dir}/commits.parquet")
+    newer_commit(commits, "seventh").write.parquet(str(tmp_path / "landing" / "extract_id=7"))
+    assert load()("seventh") == 1
+    newer_commit(commits, "fifth").write.parquet(str(tmp_path / "landing" / "extract_id=5"))
+    count = load("another-checkpoint")
+    assert (count("seventh"), count("fifth")) == (1, 0)

@@ -122,38 +122,9 @@ def test_current_state_one_row_per_key(spark, small_dir):
     assert keyed.count() == repos.filter(F.col("id").isNotNull()).select("id").distinct().count()
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize(
-    "mirror_name,landing_name,key,reader,landing_reader",
-    [
-        ("commits", "commit_landing", "sha", io.source_commit, io.source_commit_landing),
-        ("repositories", "repository_landing", "id", io.source_repository, io.source_repository_landing),
-    ],
-)
-def test_fold_into_unique_mirror_equals_full_upsert(
-    spark, data_root, folder, mirror_name, landing_name, key, reader, landing_reader
-):
-    from commitlens.operators.upsert import fold_into_unique_mirror
-
-    base = os.path.join(data_root, folder)
-    unique = current_state(reader(spark, f"{base}/{mirror_name}.parquet"), key).cache()
-    landing = landing_reader(spark, f"{base}/{landing_name}.parquet")
-    full = Counter(map(tuple, sync_upsert(unique, landing, key).collect()))
-    fast = Counter(map(tuple, fold_into_unique_mirror(unique, landing, key).collect()))
-    assert fast == full
-    unique.unpersist()
-
-
-def test_fold_into_unique_mirror_null_markers(spark):
-    # Made-up rows with NULL load markers on either side.
-    mirror = spark.createDataFrame(
-        [("a", "m", None), ("b", "m", T1), ("c", "m", None), ("d", "m", T1)],
-        "sha string, message string, _fivetran_synced timestamp_ntz",
-    )
-    batch = spark.createDataFrame(
-        [("a", "b", None, 1), ("b", "b", None, 1), ("c", "b", T0, 1), ("d", "b", T0, 1)],
-        "sha string, message string, _fivetran_synced timestamp_ntz, extract_id bigint",
-    )
-    from commitlens.operators.upsert import fold_into_unique_mirror
-
-    assert rows(fold_into_unique_mirror(mirror, batch, "sha")) == rows(sync_upsert(mirror, batch, "sha"))
+def test_ties_go_to_the_greatest_row(spark):
+    # Made-up rows of one extract with equal markers; NULL is lowest.
+    schema = "sha string, message string, n int, _fivetran_synced timestamp_ntz"
+    empty = spark.createDataFrame([], schema)
+    tied = spark.createDataFrame([("a", None, 9, T1), ("a", "b", None, T1), ("a", "b", 3, T1), ("a", "B", 5, T1)], schema)
+    assert [tuple(r) for r in sync_upsert(empty, tied, "sha").collect()] == [("a", "b", 3, T1)]
