@@ -13,8 +13,12 @@ duplicates if aligning them leaves at least 80 % of their shingles in common.
    most near duplicates with no more pairs than a bucket has texts.
 4. Where a bucket still holds texts that no links connect, all pairs of them are
    compared. So any two texts that share a bucket are linked or were compared.
-5. A banded alignment verifies each pair. Verified pairs are links; linked texts
-   form one class.
+5. A banded alignment verifies each pair that has enough shingles in common.
+   Verified pairs are links; linked texts form one class.
+
+A large family of edited copies has millions of pairs. So texts are dealt into
+groups, and the pairs between two groups are compared together: a text travels
+once for each group that it has partners in, not once for each partner.
 """
 
 from __future__ import annotations
@@ -36,6 +40,10 @@ SIMILARITY = 0.8
 #: Sketches of a text, and so buckets it falls into. A pair of similarity 0.8
 #: shares no bucket in about 1 of 7000 cases, one of 0.9 in 1 of 10 million.
 SKETCHES = 24
+#: Characters, or shingles of one text, that are worked on at once.
+SLICE = 1 << 20
+#: Texts of a group whose pairs are compared together.
+GROUP = 512
 
 _SEEDS = np.random.default_rng(20).integers(1, 2**63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEPS = np.random.default_rng(21).integers(1, 2**63, WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -47,12 +55,22 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def shingles(texts: list[str]) -> list[np.ndarray]:
+def shingles(texts: list[str]) -> Iterator[np.ndarray]:
     """Occurrence-labelled shingle hashes of each text, in text order.
 
     Letter case, full stops and commas make no difference. A text of fewer than
     five words is one shingle; a text without words has none.
     """
+    start, size = 0, 0
+    for n, text in enumerate(texts):
+        size += len(text)
+        if size > SLICE:
+            yield from _shingles(texts[start : n + 1])
+            start, size = n + 1, 0
+    yield from _shingles(texts[start:])
+
+
+def _shingles(texts: list[str]) -> list[np.ndarray]:
     split = [t.lower().replace(".", " ").replace(",", " ").split() for t in texts]
     words = np.array([w for ws in split for w in ws], object)
     codes, distinct = pd.factorize(words)
@@ -78,16 +96,26 @@ def shingles(texts: list[str]) -> list[np.ndarray]:
     return found
 
 
+def _ranks(labelled: np.ndarray) -> np.ndarray:
+    """The rank of each shingle in each sketch; shingles may have a column each."""
+    ranks = labelled * _SEEDS
+    ranks ^= ranks >> np.uint64(32)
+    return ranks * _STEPS[0]
+
+
 def buckets(labelled: np.ndarray) -> np.ndarray:
     """The buckets of a text: one hash for each two neighbouring sketches."""
-    ranks = labelled[:, None] * _SEEDS[None, :]
-    ranks ^= ranks >> np.uint64(32)
-    ranks *= _STEPS[0]
-    columns = np.arange(SKETCHES)
-    first = ranks.argmin(axis=0)
-    ranks[first, columns] = np.uint64(2**64 - 1)
-    second = ranks.argmin(axis=0)
-    before, after = labelled[np.minimum(first, second)], labelled[np.maximum(first, second)]
+    columns, least, start = np.arange(SKETCHES), [], 0
+    for part in np.array_split(labelled, -(-len(labelled) // (SLICE // SKETCHES))):
+        ranks = _ranks(part[:, None])
+        first = ranks.argmin(axis=0)
+        ranks[first, columns] = np.uint64(2**64 - 1)
+        least += [first + start, ranks.argmin(axis=0) + start]
+        start += len(part)
+    places = np.array(least)
+    if len(places) > 2:  # the least two of a very long text are among those of its parts
+        places = np.take_along_axis(places, _ranks(labelled[places]).argsort(axis=0), axis=0)
+    before, after = labelled[places[:2].min(axis=0)], labelled[places[:2].max(axis=0)]
     sketches = _mix(before * _STEPS[1] + after * _STEPS[2] + _SEEDS)
     return np.unique(_mix(sketches * _STEPS[3] + np.roll(sketches, 1)))
 
@@ -133,22 +161,56 @@ def _bucketed(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     return sketched.join(distinct, "id", "left_semi").select(F.explode("buckets").alias("bucket"), "id")
 
 
+def similar_to(own: np.ndarray, others: list[np.ndarray]) -> list[bool]:
+    """Which of the other texts are near duplicates of a text, by their shingles."""
+    if not len(own):
+        return [False] * len(others)
+    # Counting common shingles is quick and rules most partners out.
+    known, joined = np.sort(own), np.concatenate([*others, own[:0]])
+    common = np.r_[0, np.cumsum(known[np.minimum(np.searchsorted(known, joined), len(known) - 1)] == joined)]
+    ends = np.cumsum([0, *map(len, others)])
+    shared = common[ends[1:]] - common[ends[:-1]]
+    return [
+        bool(n >= SIMILARITY * (len(own) + len(other)) / (1 + SIMILARITY) - 1e-9) and aligned_similarity(own, other) >= SIMILARITY
+        for n, other in zip(shared, others)
+    ]
+
+
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Add ``similar`` to distinct pairs ``a, b`` of text ids."""
 
+    def compare_all(rows: list[tuple[int, list[int], str]]) -> pa.RecordBatch:
+        distinct = {own: text for own, _, text in rows}
+        found = dict(zip(distinct, shingles(list(distinct.values()))))
+        left = [own for own, partners, _ in rows for _ in partners]
+        right = [other for _, partners, _ in rows for other in partners]
+        similar = [near for own, partners, _ in rows if partners for near in similar_to(found[own], [found[p] for p in partners])]
+        return pa.record_batch([pa.array(left, pa.int64()), pa.array(right, pa.int64()), pa.array(similar, pa.bool_())], ["a", "b", "similar"])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, block = [], None
         for batch in batches:
-            left, right = (shingles(batch[side].to_pylist()) for side in ("text_a", "text_b"))
-            similar = [aligned_similarity(x, y) >= SIMILARITY for x, y in zip(left, right)]
-            yield pa.record_batch([batch["a"], batch["b"], pa.array(similar, pa.bool_())], ["a", "b", "similar"])
-
-    side = lambda c: texts.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}"))
-    return (
-        pairs.join(side("a"), "a")
-        .join(side("b"), "b")
-        .select("a", "b", "text_a", "text_b")
-        .mapInArrow(compare, "a long, b long, similar boolean")
+            for own_block, *row in zip(*(batch[c].to_pylist() for c in ("block", "id", "partners", "text"))):
+                # Small blocks are compared several at a time.
+                if own_block != block and len(waiting) >= GROUP:
+                    yield compare_all(waiting)
+                    waiting = []
+                block = own_block
+                waiting.append(row)
+        if waiting:
+            yield compare_all(waiting)
+
+    pairs = stored(pairs, "pairs")
+    groups = pairs.select(F.explode(F.array("a", "b"))).distinct().count() // GROUP + 1
+    group = lambda c: F.pmod(F.xxhash64(c), F.lit(groups))
+    block = (F.least(group("a"), group("b")) * groups + F.greatest(group("a"), group("b"))).alias("block")
+    members = pairs.select(block, F.col("a").alias("id"), F.col("b").alias("partner")).union(
+        pairs.select(block, "b", F.lit(None).cast("long"))
     )
+    # A block has at most two groups, so lists and blocks are bounded.
+    rows = members.groupBy("block", "id").agg(F.collect_list("partner").alias("partners")).join(texts, "id")
+    ordered = rows.select("block", "id", "partners", "text").repartition("block").sortWithinPartitions("block")
+    return ordered.mapInArrow(compare, "a long, b long, similar boolean")
 
 
 def _led(placed: DataFrame) -> DataFrame:

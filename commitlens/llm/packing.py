@@ -64,6 +64,8 @@ def cut_documents(documents: DataFrame, tokenizer: str, max_tokens: int = 4096,
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
             own = [batch[c].take(pa.array(rows, pa.int64())) for c in carried]
             yield pa.record_batch([*(pa.array(c, k) for c, k in zip(columns, kinds)), *own], names + carried)
+        # Idle workers must not hold the words of a finished task.
+        encoder.clear()
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), filled("text").alias("text"), *carried)
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -152,8 +154,10 @@ def in_stretches(documents: DataFrame) -> DataFrame:
     """
     place = documents.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_index"))
     # One row per file, so the window is small.
-    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    # From 100,000 files on, names no longer sort as their numbers do.
+    number = F.regexp_extract("_file", r"part-(\d+)", 1).cast("long")
+    before = Window.orderBy(number, "_file").rowsBetween(Window.unboundedPreceding, -1)
     files = place.groupBy("_file").agg(F.count("*").alias("_rows"))
     starts = files.select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
     stretch = F.floor((F.col("_start") + F.col("_index")) / STRETCH).cast("long")
-    return place.join(F.broadcast(starts), "_file").select(*documents.columns, stretch.alias("stretch"))
+    return place.join(starts, "_file").select(*documents.columns, stretch.alias("stretch"))

@@ -102,6 +102,8 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, end_id: i
                     doc_ids, texts, size, chunk = [], [], 0, chunk + 1
         if texts:
             yield row()
+        # Idle workers must not hold the words of a finished task.
+        encoder.clear()
 
     (
         documents.select(F.col("doc_id").cast("long").alias("doc_id"), filled("text").alias("text"))
@@ -152,7 +154,6 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     texts = chunks.drop("n_ids").mapInArrow(
         decode, "part int, chunk int, doc_id long, offset long, n_tokens long, ids binary"
     )
-    # One row per chunk of a million ids: a few MB even for a trillion ids.
-    return texts.join(F.broadcast(starts), ["part", "chunk"]).select(
+    return texts.join(starts, ["part", "chunk"]).select(
         "doc_id", (F.col("first") + F.col("offset")).alias("start"), "n_tokens", "ids"
     )

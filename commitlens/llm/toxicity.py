@@ -43,7 +43,7 @@ FORMS = 4
 LEVELS = 5
 ORDINARY_BYTES = 4_000
 #: Windows remembered per Python worker.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 def _windows(text: str) -> list[str]:
@@ -206,5 +206,7 @@ def with_toxicity(documents: DataFrame, model: Model) -> DataFrame:
     def toxicity(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
             yield pd.Series(score_texts(model, batch.tolist()))
+        # Idle workers must not hold the windows of a finished task.
+        _scorer(model.toxic, model.ordinary).clear()
 
     return documents.withColumn("toxicity", toxicity(filled("text")))

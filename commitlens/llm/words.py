@@ -15,8 +15,8 @@ import numpy as np
 
 #: Characters that str.split() takes for white space and Unicode does not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
-#: Words remembered per Python worker; they take about 200 MB.
-REMEMBERED = 1_000_000
+#: Words remembered per Python worker; they take about 90 MB.
+REMEMBERED = 200_000
 #: Letters below this one are composed already and have one lower-case form.
 _PLAIN_BELOW = "\u0130"
 #: Byte-level BPE writes the bytes that have no visible character from U+0100 on.
