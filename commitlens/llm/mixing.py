@@ -1,15 +1,16 @@
 """Mix sources to target weights with a Pfair schedule.
 
-Each source's texts are cut into blocks of equal volume. Block ``j`` of a
-source with weight ``w`` may start at time ``j / w`` and is due at
-``(j + 1) / w``. Serving, slot by slot, the released block with the earliest
-deadline keeps every source less than one block away from its weighted share
-at every moment, so a training run that stops anywhere has seen the sources in
-their target proportions.
-
-Weights are rounded to multiples of ``1 / frame``, which makes the schedule
-repeat after ``frame`` slots. Only that one frame is simulated, by a fold over
-the sources in a single small row; all texts find their slot with a join.
+Each source's texts are cut into blocks of equal volume. At a share ``w`` of the
+stream, block ``j`` of a source is released at time ``j / w`` and due at
+``(j + 1) / w``. Serving each block in the middle of its window keeps every
+source within about one block of its weighted share at every moment (1.2 blocks
+where a few weights differ much), so a training run that stops anywhere has seen
+the sources in their target proportions.
+
+Sources stand in a binary tree. At each node two branches share the stream, and
+of two branches exactly one has a block due in each slot. So the slot of a block
+follows from the shares on its way up the tree: it is a column, computed for all
+blocks at once from the exact weights, however many sources there are.
 
 Everything here is built-in Spark functions.
 """
@@ -20,8 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-#: Slots of one frame, and so the resolution of the weights.
-FRAME = 1000
+from .frames import without
+
+#: Levels of the tree; they tell apart sources of any weight.
+LEVELS = 45
+#: Part of a window after which a block is served. It is not quite half, so that
+#: blocks of two equal branches never meet.
+SERVED = 0.5 - 1e-7
 
 
 def tempered_weights(sizes: DataFrame, temperature: float = 0.7) -> DataFrame:
@@ -32,58 +38,42 @@ def tempered_weights(sizes: DataFrame, temperature: float = 0.7) -> DataFrame:
     return sizes.select("source", F.pow(F.greatest("size", F.lit(1)), F.lit(temperature)).alias("weight"))
 
 
-def schedule(weights: DataFrame, frame: int = FRAME) -> DataFrame:
-    """One frame of the Pfair schedule: ``source, nth, slot, share``.
+def shares(weights: DataFrame) -> DataFrame:
+    """Where each source stands in the tree: ``source, shares``.
 
-    ``weights`` has one row per source (``source, weight``); the number of
-    sources must not exceed ``frame``. Every source gets at least one slot;
-    ``share`` is its number of slots per frame.
+    ``weights`` has one row per source (``source, weight``). ``shares`` has one
+    entry per node above the source, the lowest first: the ``share`` that its
+    branch has of the node, and whether it is the ``second`` branch.
     """
-    # Whole shares that sum to the frame: a slot each, then the rest by weight,
-    # rounded so that their running sum is exact.
-    total = Window.partitionBy(F.lit(0))
-    running = total.orderBy("weight", "source").rowsBetween(Window.unboundedPreceding, 0)
-    upto = F.round(F.sum("weight").over(running) / F.sum("weight").over(total) * (F.lit(frame) - F.count("*").over(total)))
-    shares = (
-        weights.withColumn("upto", upto)
-        .withColumn("before", F.lag("upto", 1, 0).over(total.orderBy("weight", "source")))
-        .select("source", (F.col("upto") - F.col("before") + 1).cast("long").alias("share"))
+    # One small row per source. Its place between 0 and 1 is the middle of its
+    # weight; a trace of its rank keeps the lightest sources apart.
+    all_sources = Window.partitionBy(F.lit(0))
+    ordered = all_sources.orderBy(F.desc("weight"), "source")
+    upto = F.sum("weight").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+    place = (upto - F.col("weight") / 2) / F.sum("weight").over(all_sources)
+    rank = (F.row_number().over(ordered) - 0.5) / F.count("*").over(all_sources)
+    placed = weights.withColumn("place", place * (1 - 2.0**-20) + rank * 2.0**-20)
+    branches = placed.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(LEVELS)))).withColumn(
+        "branch", F.floor(F.col("place") * F.pow(F.lit(2.0), "level"))
     )
-    sources = F.array_sort(F.collect_list(F.struct("source", "share", F.lit(0).cast("long").alias("done"))))
-
-    def pick(state: Column, slot: Column) -> Column:
-        """Serve the released source whose next block is due first."""
-        due = lambda s: F.ceil((s["done"] + 1) * frame / s["share"])
-        released = F.filter(
-            state["sources"],
-            lambda s: (s["done"] < s["share"]) & (F.floor(s["done"] * frame / s["share"]) <= slot),
-        )
-        first = F.array_min(F.transform(released, lambda s: F.struct(due(s), s["source"], s["done"])))
-        source = first["source"]
-        return F.struct(
-            F.transform(
-                state["sources"],
-                lambda s: F.struct(
-                    s["source"].alias("source"),
-                    s["share"].alias("share"),
-                    (s["done"] + F.when(s["source"].eqNullSafe(source), 1).otherwise(0)).alias("done"),
-                ),
-            ).alias("sources"),
-            F.concat(
-                state["served"],
-                F.array(F.struct(source.alias("source"), first["done"].alias("nth"), slot.alias("slot"))),
-            ).alias("served"),
-        )
-
-    nothing = F.expr("cast(array() as array<struct<source:string,nth:bigint,slot:bigint>>)")
-    served = F.aggregate(
-        F.sequence(F.lit(0).cast("long"), F.lit(frame - 1).cast("long")),
-        F.struct(F.col("sources").alias("sources"), nothing.alias("served")),
-        pick,
-        lambda state: state["served"],
+    branch = Window.partitionBy("level", "branch")
+    node = Window.partitionBy("level", F.floor(F.col("branch") / 2))
+    split = F.count("*").over(branch) < F.count("*").over(node)
+    share = F.sum("weight").over(branch) / F.sum("weight").over(node)
+    steps = branches.select("source", "level", split.alias("split"), share.alias("share"), (F.col("branch") % 2 == 1).alias("second"))
+    step = F.when(F.col("split"), F.struct((-F.col("level")).alias("height"), "share", "second"))
+    return steps.groupBy("source").agg(F.array_sort(F.collect_list(step)).alias("shares"))
+
+
+def slot(block: Column, shares: Column) -> Column:
+    """The time slot of a source's block, both counted from 0."""
+    return F.aggregate(
+        shares,
+        block.cast("long"),
+        lambda nth, step: F.when(step["second"], F.floor((nth + (1 - SERVED)) / step["share"])).otherwise(
+            F.ceil((nth + SERVED) / step["share"]) - 1
+        ),
     )
-    slots = shares.agg(sources.alias("sources")).where(F.size("sources") > 0).select(F.inline(served))
-    return slots.join(F.broadcast(shares), "source").select("source", "nth", "slot", "share")
 
 
 def mix(
@@ -105,7 +95,8 @@ def mix(
 
     Once a source is used up its slots stay empty and the others keep their
     mutual proportions. A NULL source is a source of its own; NULL and empty
-    texts take the place of one character. The order within a source is
+    texts take the place of one character, and a very long text that of all its
+    blocks. Columns called ``mix_slot`` or ``mix_offset`` are replaced. The order within a source is
     random but reproducible; a source of any size is numbered in parts of
     about ``rows_per_part`` rows, whose totals are added up separately.
     """
@@ -114,7 +105,7 @@ def mix(
     volume = F.greatest(F.coalesce(F.length("text"), F.lit(0)), F.lit(1)).cast("long")
     order = F.xxhash64(F.lit(seed), "doc_id")
     keyed = documents.select(
-        *documents.columns,
+        F.struct(*without(documents)).alias("_document"),
         mark("source").alias("_source"),
         volume.alias("_volume"),
         order.alias("_order"),
@@ -136,24 +127,15 @@ def mix(
         target = sizes.join(given, "source", "left").join(F.broadcast(least)).select(
             "source", F.coalesce("weight", "least").alias("weight")
         )
-    frame = max(FRAME, 2 * sizes.count())
-    slots = schedule(target, frame).withColumnsRenamed({"source": "_source", "nth": "_nth"})
-    shares = slots.groupBy("_source").agg(F.first("share").alias("_share"))
-
-    before = Window.partitionBy("_source", "_part").orderBy("_order", "doc_id").rowsBetween(
+    starts = starts.join(shares(target).withColumnRenamed("source", "_source"), "_source")
+    before = Window.partitionBy("_source", "_part").orderBy("_order", "_document.doc_id").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    placed = (
-        keyed.withColumn("_before", F.coalesce(F.sum("_volume").over(before), F.lit(0)))
-        .join(starts, ["_source", "_part"])
-        .join(F.broadcast(shares), "_source")
-        .withColumn("mix_offset", F.col("_start") + F.col("_before"))
-        .withColumn("_block", F.floor(F.col("mix_offset") / block_chars))
-        .withColumn("_nth", F.col("_block") % F.col("_share"))
-    )
-    # At most one row per slot of a frame, so the broadcast is bounded.
-    return placed.join(F.broadcast(slots.drop("share")), ["_source", "_nth"]).select(
-        *documents.columns,
-        (F.floor(F.col("_block") / F.col("_share")) * frame + F.col("slot")).alias("mix_slot"),
+    offset = F.col("_start") + F.coalesce(F.sum("_volume").over(before), F.lit(0))
+    # One row per part of a source, so a large source is no large group here.
+    placed = keyed.join(starts, ["_source", "_part"]).withColumn("mix_offset", offset)
+    return placed.select(
+        *[F.col(f"_document.`{c}`") for c in documents.columns if c.lower() not in ("mix_slot", "mix_offset")],
+        slot(F.floor(F.col("mix_offset") / block_chars), F.col("shares")).alias("mix_slot"),
         "mix_offset",
     )

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .frames import filled, stored
+from .frames import filled, stored, without
 
 #: Elements whose content is no text of the page.
 _SILENT = "script|style|template|noscript|svg|iframe|object|select|textarea|head"
@@ -50,6 +50,8 @@ _CHROME = re.compile(
 )
 _HEADER = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])", re.IGNORECASE)
 _ARTICLE = ("article", "main")
+#: Elements that hold headers of their own, and those that no name makes an aside.
+_OWN_HEADER, _WHOLE = frozenset(_ARTICLE), frozenset((*_ARTICLE, "body"))
 _NUMBER = re.compile(r"\d+")
 _DROPPED = re.compile(rf"<!--.*?(?:-->|$)|<!\[CDATA\[|<({_SILENT})\b[^>]*>.*?(?:</\1\s*>|$)", re.DOTALL | re.IGNORECASE)
 _TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""")
@@ -88,9 +90,10 @@ def slots(page: str) -> Node:
             end_block()
             if not tag[1]:
                 own = " ".join(filter(None, (x for found in _NAMES.findall(tag[3]) for x in found)))
-                # A header within an article is the article's own.
-                header = (name == "header" or _HEADER.search(own)) and "article" not in names
-                chrome = header or (name in _ASIDE and name != "header") or _CHROME.search(own)
+                # A header within an article is the article's own. Names of whole
+                # pages and articles tell of their layout or topic.
+                header = (name == "header" or _HEADER.search(own)) and not _OWN_HEADER.intersection(names)
+                chrome = name not in _WHOLE and (header or (name in _ASIDE and name != "header") or _CHROME.search(own))
                 node = Node(f"{name}.{_NUMBER.sub('0', own)}" if own else name, path[-1].aside or bool(chrome))
                 path[-1].children.append(node)
                 path.append(node)
@@ -107,39 +110,73 @@ def slots(page: str) -> Node:
     return root
 
 
-def match(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the most pairs of equally labelled nodes that keep
-    order and parents, and those pairs."""
-    if a.label != b.label:
-        return 0, []
+def _best(a: Node, b: Node, size: dict[tuple[int, int], int]) -> list[tuple[Node, Node]]:
+    """The pairs of children of two nodes that hold the most matches in order."""
     if [c.label for c in a.children] == [c.label for c in b.children]:
-        best = [match(x, y) for x, y in zip(a.children, b.children)]
-        return 1 + sum(n for n, _ in best), [(a, b)] + [pair for _, pairs in best for pair in pairs]
-    above = [(0, [])] * (len(b.children) + 1)
+        return list(zip(a.children, b.children))
+    table = [[0] * (len(b.children) + 1)]
     for x in a.children:
-        row = [(0, [])]
+        above, row = table[-1], [0]
         for j, y in enumerate(b.children):
-            size, pairs = match(x, y)
-            taken = (above[j][0] + size, above[j][1] + pairs) if size else (0, [])
-            row.append(max(above[j + 1], row[j], taken, key=lambda option: option[0]))
-        above = row
-    return 1 + above[-1][0], [(a, b)] + above[-1][1]
+            taken = above[j] + size[id(x), id(y)] if x.label == y.label else 0
+            row.append(max(above[j + 1], row[j], taken))
+        table.append(row)
+    pairs, i, j = [], len(a.children), len(b.children)
+    while i and j:
+        if table[i][j] == table[i - 1][j]:
+            i -= 1
+        elif table[i][j] == table[i][j - 1]:
+            j -= 1
+        else:
+            i, j = i - 1, j - 1
+            pairs.append((a.children[i], b.children[j]))
+    return pairs[::-1]
 
 
-def _walk(node: Node) -> Iterator[Node]:
-    yield node
-    for child in node.children:
-        yield from _walk(child)
+def match(a: Node, b: Node) -> list[tuple[Node, Node]]:
+    """Simple tree matching: the most pairs of equally labelled nodes that keep
+    order and parents. Pages may be nested to any depth."""
+    if a.label != b.label:
+        return []
+    size: dict[tuple[int, int], int] = {}
+    waiting = [(a, b)]
+    while waiting:
+        x, y = waiting[-1]
+        same = [c.label for c in x.children] == [c.label for c in y.children]
+        below = zip(x.children, y.children) if same else ((c, d) for c in x.children for d in y.children if c.label == d.label)
+        missing = [(c, d) for c, d in below if (id(c), id(d)) not in size]
+        if missing:
+            waiting += missing
+            continue
+        waiting.pop()
+        size[id(x), id(y)] = 1 + sum(size[id(c), id(d)] for c, d in _best(x, y, size))
+    pairs, waiting = [], [(a, b)]
+    while waiting:
+        pair = waiting.pop()
+        pairs.append(pair)
+        waiting += _best(*pair, size)[::-1]
+    return pairs
 
 
-def _outline(node: Node) -> Node:
-    """The tree without its text, which is what a pattern needs."""
-    return Node(node.label, node.aside, [], [_outline(c) for c in node.children])
+def _walk(node: Node) -> Iterator[Node]:
+    waiting = [node]
+    while waiting:
+        node = waiting.pop()
+        yield node
+        waiting += node.children[::-1]
 
 
 def encode(node: Node) -> str:
-    """An outline as text, for ``decode``."""
-    return f"{int(node.aside)}{html.escape(node.label)}<{''.join(map(encode, node.children))}>"
+    """The containers of a tree as text, for ``decode``. A pattern needs no more."""
+    written, waiting = [], [node]
+    while waiting:
+        node = waiting.pop()
+        if node is None:
+            written.append(">")
+            continue
+        written.append(f"{int(node.aside)}{html.escape(node.label)}<")
+        waiting += [None, *node.children[::-1]]
+    return "".join(written)
 
 
 def decode(outline: str) -> Node:
@@ -173,7 +210,7 @@ def main_text(page: Node, content: set[int], pattern: Node, repeated: set[int] =
     A page that has no text in these slots shows its largest container instead.
     """
     numbers = {id(node): n for n, node in enumerate(_walk(pattern))}
-    pairs = match(page, pattern)[1]
+    pairs = match(page, pattern)
     chosen = [own for own, theirs in pairs if numbers[id(theirs)] in content]
     chosen += [node for node, path in _unaligned(page, [own for own, _ in pairs]) if path not in repeated]
     parents = {id(child): node for node in _walk(page) for child in node.children}
@@ -204,7 +241,7 @@ def _patterns(pages: DataFrame) -> DataFrame:
 
     def outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [encode(_outline(slots(page.as_py()))) for page in batch["html"]]
+            found = [encode(slots(page.as_py())) for page in batch["html"]]
             yield pa.record_batch([batch["host"], pa.array(found, pa.string())], ["host", "pattern"])
 
     counted = pages.select("host", "html").mapInArrow(outlines, "host string, pattern string").groupBy("host", "pattern").count()
@@ -222,7 +259,7 @@ def _wrappers(pages: DataFrame) -> DataFrame:
                 tree = decode(pattern)
                 numbers = {id(node): n for n, node in enumerate(_walk(tree))}
                 parsed = slots(page)
-                pairs = match(parsed, tree)[1]
+                pairs = match(parsed, tree)
                 found = [(own, True, numbers[id(theirs)]) for own, theirs in pairs if own.blocks and not own.aside]
                 found += [(node, False, path) for node, path in _unaligned(parsed, [own for own, _ in pairs])]
                 for node, aligned, slot in found:
@@ -252,8 +289,11 @@ def extract(pages: DataFrame) -> DataFrame:
     ``pages`` has ``url`` and ``html``. White space within a block of text is
     one space and blocks are joined by line breaks. A NULL page is empty, and a
     page without text has the empty text. Pages without a host share a wrapper.
+    Columns called ``text`` or ``n_chars`` are replaced. Very long and deeply
+    nested pages are read whole.
     """
-    rows = pages.drop("text", "n_chars").withColumns({"_host": host("url"), "_html": filled("html")})
+    kept = without(pages, "text", "n_chars")
+    rows = pages.select(F.struct(*kept).alias("_page"), host("url").alias("_host"), filled("html").alias("_html"))
     sources = rows.select(F.col("_host").alias("host"), F.col("_html").alias("html"))
     patterns = stored(_patterns(sources), "patterns")
     wrappers = stored(patterns.join(_wrappers(sources.join(patterns, "host")), "host", "left"), "wrappers")
@@ -268,5 +308,4 @@ def extract(pages: DataFrame) -> DataFrame:
 
     joined = rows.join(wrappers.withColumnRenamed("host", "_host"), "_host")
     text = joined.withColumn("text", text_of("_html", "pattern", "content", "repeated"))
-    kept = [c for c in pages.columns if c not in ("text", "n_chars")]
-    return text.select(*kept, "text", F.length("text").cast("long").alias("n_chars"))
+    return text.select("_page.*", "text", F.length("text").cast("long").alias("n_chars"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
+from pyspark.sql import functions as F
 
 from commitlens.llm import chat, neighbours, pages
 
@@ -70,10 +73,48 @@ def test_page_texts_leave_out_the_template(spark):
 
 
 def test_outlines_survive_encoding():
-    tree = pages._outline(pages.slots(page("T", "<article class='a&lt;b'><section>x</section></article>")))
+    tree = pages.slots(page("T", "<article class='a&lt;b'><section>x</section></article>"))
     assert pages.encode(pages.decode(pages.encode(tree))) == pages.encode(tree)
-    size, pairs = pages.match(tree, tree)
-    assert size == len(pairs) == len(list(pages._walk(tree)))
+    pairs = pages.match(tree, tree)
+    assert all(a is b for a, b in pairs) and len(pairs) == len(list(pages._walk(tree)))
+
+
+def _most_matches(a, b):
+    """Simple tree matching by trying every way to pair the children."""
+    if a.label != b.label:
+        return 0
+    best = lambda xs, ys: 0 if not xs or not ys else max(
+        best(xs[1:], ys), best(xs, ys[1:]), _most_matches(xs[0], ys[0]) + best(xs[1:], ys[1:])
+    )
+    return 1 + best(a.children, b.children)
+
+
+def test_matching_equals_brute_force():
+    draw = random.Random(4)
+
+    def tree(depth):
+        return pages.Node(draw.choice("ab"), False, [], [tree(depth - 1) for _ in range(draw.randint(0, 3))] if depth else [])
+
+    for _ in range(200):
+        a, b = tree(3), tree(3)
+        assert len(pages.match(a, b)) == _most_matches(a, b)
+
+
+def test_articles_survive_layout_names_own_headers_and_deep_nesting(spark):
+    bodies = {
+        1: "<body class='single right-sidebar'><article class='post category-social'><p>One {0}</p></article></body>",
+        2: "<body><main><header><h1>Two {0}</h1></header><p>text {0}</p></main><header>Our site</header></body>",
+        3: "<body>" + "<div>" * 5_000 + "<p>Three {0}</p>" + "</div>" * 5_000 + "</body>",
+        4: "<body><article>" + "<p>long {0}</p>" * 50_000 + "</article></body>",
+    }
+    rows = [(10 * n + i, f"http://{n}.example/{i}", body.format(i), "x") for n, body in bodies.items() for i in range(2)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string, content string")
+    clashing = table.withColumns({"pattern": F.lit(1), "repeated": F.lit(2), "_host": F.lit(3)})
+    result = pages.extract(clashing)
+    found = {r.page_id: r.text for r in result.collect()}
+    assert result.columns == [*clashing.columns, "text", "n_chars"]
+    assert [found[n] for n in (10, 11, 20, 21, 30, 31)] == ["One 0", "One 1", "Two 0\ntext 0", "Two 1\ntext 1", "Three 0", "Three 1"]
+    assert found[41] == "\n".join(["long 1"] * 50_000)
 
 
 def test_neighbours_reach_the_recall_of_nine_tenths(spark):

@@ -10,6 +10,7 @@ from itertools import cycle
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from commitlens.llm import mixing, near_duplicates, quality, toxicity
@@ -130,20 +131,35 @@ def test_toxicity_is_learnt_from_words_that_mark_toxic_texts():
     assert toxicity.score_texts(toxicity.train(["a"], [True]), ["a", ""]).max() < 0.01
 
 
-def test_mixing_stays_within_one_block_of_the_weights(spark):
-    weights = spark.createDataFrame([("a", 5.0), ("b", 3.0), ("c", 1.5), ("d", 0.5)], "source string, weight double")
-    slots = sorted((r.slot, r.source, r.share) for r in mixing.schedule(weights, 200).collect())
-    assert [slot for slot, _, _ in slots] == list(range(200))
-    served, shares = Counter(), {source: share for _, source, share in slots}
-    for slot, source, _ in slots:
+@pytest.mark.parametrize(
+    "weights,blocks_off", [([5, 3, 1.5, 0.5], 1), ([1], 1), ([999] + [1] * 999, 1), ([1.7**-n for n in range(20)], 1.2)]
+)
+def test_mixing_stays_within_about_one_block_of_the_weights(spark, weights, blocks_off):
+    given = spark.createDataFrame([(f"s{n}", float(w)) for n, w in enumerate(weights)], "source string, weight double")
+    blocks = mixing.shares(given).select("source", "shares", F.explode(F.sequence(F.lit(0), F.lit(5_999))).alias("nth"))
+    slots = blocks.select(mixing.slot(F.col("nth"), F.col("shares")).alias("slot"), "source").where("slot < 6000").toPandas()
+    slots = slots.sort_values("slot")
+    assert slots["slot"].tolist() == list(range(6_000)), "each slot serves one source"
+    wanted, served = np.array(weights) / sum(weights), np.zeros(len(weights))
+    for time, source in enumerate(slots["source"].str[1:].astype(int), 1):
         served[source] += 1
-        assert all(abs(served[s] - (slot + 1) * share / 200) < 1 for s, share in shares.items())
+        assert np.abs(served - wanted * time).max() < blocks_off
 
 
 def test_mixing_keeps_every_row(spark):
     rows = [(n, prose(n, 20), None if n % 7 == 0 else "big" if n % 3 else "small", "s", 1) for n in range(200)] + [(0, None, None, None, None)] * 2
-    mixed = mixing.mix(spark.createDataFrame(rows, SCHEMA).drop("mix_slot"), block_chars=500).collect()
-    assert Counter(r.doc_id for r in mixed) == Counter(r[0] for r in rows)
+    rows += [(900, "long " * 200_000, "big", None, None)]
+    mixed = mixing.mix(spark.createDataFrame(rows, SCHEMA).withColumn("_source", F.lit(1)), block_chars=500)
+    assert mixed.columns == ["doc_id", "text", "source", "stats", "_source", "mix_slot", "mix_offset"]
+    assert Counter(r.doc_id for r in mixed.collect()) == Counter(r[0] for r in rows)
+
+
+def test_given_weights_decide_the_mix(spark):
+    rows = [(n, "x" * 100, "ab"[n % 2]) for n in range(4_000)]
+    weights = spark.createDataFrame([("a", 4.0), ("b", 1.0)], "source string, weight double")
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights, block_chars=1_000)
+    first = mixed.orderBy("mix_slot", "mix_offset").limit(2_000).groupBy("source").count().collect()
+    assert {r["source"]: round(r["count"] / 2_000, 2) for r in first} == {"a": 0.8, "b": 0.2}
 
 
 def test_every_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path):
