@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitlens.functions.expressions import fold_ascii, is_mine, week_start
+from commitlens.functions.expressions import calendar_day, fold_ascii, is_mine, trim_spaces, week_start
 
 
 def select_repositories(
@@ -73,6 +73,37 @@ def weekly_commit_share(
     return weekly.withColumn("my_share_pct", _share("my_commit_count", "commit_count"))
 
 
+def weekly_dashboard(activity: DataFrame) -> DataFrame:
+    """Both weekly charts in one table: ``level`` is ``all`` for the weeks over all
+    repositories and ``repository`` for those of each."""
+    columns = ["repository_id", "repo_full_name", "week_start", "commit_count", "my_commit_count", "my_share_pct"]
+    nothing = {"repository_id": F.lit(None).cast("bigint"), "repo_full_name": F.lit(None).cast("string")}
+    overall = weekly_commit_share(activity).withColumns(nothing).select(F.lit("all").alias("level"), *columns)
+    return overall.unionByName(weekly_commit_share(activity, by_repo=True).select(F.lit("repository").alias("level"), *columns))
+
+
+def committer_weekly_share(repositories: DataFrame, commits: DataFrame) -> DataFrame:
+    """Every committer's commits and share per week.
+
+    Committers are told apart by their address without outer spaces and ASCII
+    case. As in the activity fact, a commit counts once for each row of its
+    repository, and once if there is none.
+    """
+    weekly = commits.groupBy(
+        "repository_id",
+        week_start(calendar_day(F.col("committer_date"))).alias("week_start"),
+        fold_ascii(trim_spaces(F.col("committer_email"))).alias("committer"),
+    ).agg(F.count("*").alias("n"))
+    copies = repositories.where("id is not null").groupBy(F.col("id").alias("repository_id")).agg(F.count("*").alias("copies"))
+    counted = weekly.join(copies, "repository_id", "left").withColumn("n", F.col("n") * F.coalesce("copies", F.lit(1)))
+    own = counted.groupBy("week_start", "committer").agg(F.sum("n").alias("committer_commit_count"))
+    total = own.groupBy(F.col("week_start").alias("week")).agg(F.sum("committer_commit_count").alias("commit_count"))
+    return own.join(total, F.col("week_start").eqNullSafe(F.col("week"))).select(
+        "week_start", "committer", "committer_commit_count", "commit_count",
+        _share("committer_commit_count", "commit_count").alias("share_pct"),
+    )
+
+
 def repository_commit_totals(activity: DataFrame) -> DataFrame:
     """All-time commits, my commits and active days per repository."""
     return activity.groupBy("repository_id", "repo_full_name").agg(

@@ -240,6 +240,14 @@ def classify_commit_landing(landing: DataFrame, known_ids: DataFrame) -> DataFra
     return joined.select(*[landing[c] for c in landing.columns], reason.alias("reason"))
 
 
+def classify_commits(commits: DataFrame, known_ids: DataFrame, as_of: dt.date) -> DataFrame:
+    """Commit rows with the ``reason`` for which they would fail a data check:
+    those of ``classify_commit_landing``, else ``invalid_date``."""
+    day = F.to_date("committer_date")
+    invalid = F.when(_out_of_range(day, as_of), F.lit("invalid_date"))
+    return classify_commit_landing(commits, known_ids).withColumn("reason", F.coalesce("reason", invalid))
+
+
 def classify_repository_landing(landing: DataFrame) -> DataFrame:
     """Landing repository rows with ``reason`` ``null_id`` (NULL when accepted).
 

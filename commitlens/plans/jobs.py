@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlens.functions import expressions as fx
+from commitlens.operators import history
 from commitlens.operators import metrics as mt
 from commitlens.operators import models as m
 from commitlens.operators import quality as q
 from commitlens.operators.upsert import current_state, sync_upsert
 from commitlens.plans import marts as mk
+from commitlens.plans.publish import publish_checked_marts
 from commitlens.plans.workspace import new_run_dir
 from commitlens.sources import io
 from commitlens.sources.jdbc import replicate_tables as copy_over_jdbc
@@ -31,6 +33,8 @@ from commitlens.streaming.pipeline import commit_mirror
 
 # Identity pattern of the owner whose commits the reports single out.
 OWNER_EMAIL = "me@example.com"
+# Owner pattern of the dashboard: a whole team.
+TEAM_PATTERN = "%@example.org"
 # Day standing in for "today" when checking commit dates.
 CHECK_AS_OF = dt.date(2025, 3, 3)
 # Pattern used to show the wildcard match on committer emails.
@@ -511,3 +515,42 @@ def versioned_commit_mirror(spark: SparkSession, data_dir: str, keep: int = 5) -
     # Without any change there are no files, only the folder.
     spark.createDataFrame([], schema).write.mode("append").parquet(changes)
     return spark.read.schema(schema).parquet(changes).select("extract_id", "change", *COMMIT_SCHEMA.names)
+
+
+def publish_checked_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the landed extracts in, set aside rows that would fail a check, and
+    publish the marts of the others; returns the published activity."""
+    run = new_run_dir(spark, "publish_checked_activity")
+    repos = io.materialize_table(synced_repositories(spark, data_dir), f"{run}/repositories")
+    coms = io.materialize_table(synced_commits(spark, data_dir), f"{run}/commits")
+    return publish_checked_marts(repos, coms, f"{run}/marts", OWNER_EMAIL)["fct_repo_daily_activity"]
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, me: str = TEAM_PATTERN) -> DataFrame:
+    """Store the activity of the owner ``me`` and answer the weekly charts from it."""
+    fact = m.daily_activity(repositories(spark, data_dir), commits(spark, data_dir), me)
+    return mt.weekly_dashboard(io.materialize_table(fact, f"{new_run_dir(spark, 'dashboard_refresh')}/activity"))
+
+
+def committer_weekly_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every committer's weekly commits and share of all commits."""
+    return mt.committer_weekly_share(repositories(spark, data_dir), commits(spark, data_dir))
+
+
+def repository_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Renames, archiving and visibility changes of every repository."""
+    return history.repository_history(repositories(spark, data_dir), repository_landing(spark, data_dir))
+
+
+def load_freshness_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On which days a load brought each mirror something new."""
+    return history.load_freshness_history({
+        "repositories": (repositories(spark, data_dir), repository_landing(spark, data_dir)),
+        "commits": (commits(spark, data_dir), commit_landing(spark, data_dir)),
+    })
+
+
+def fn_current_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each commit's day lies after today."""
+    day = fx.calendar_day(F.col("committer_date"))
+    return commits(spark, data_dir).select("sha", day.alias("commit_date"), (day > F.current_date()).alias("after_today"))

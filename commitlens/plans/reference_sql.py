@@ -339,6 +339,53 @@ DAILY_REFRESH = CHECKS_AFTER_SYNC
 STREAMING_REPO_DAILY_ACTIVITY = ACTIVITY_AFTER_SYNC
 STREAMING_WEEKLY_COMMIT_SHARE = WEEKLY_SHARE_AFTER_SYNC
 INCREMENTAL_ACTIVITY_REFRESH = ACTIVITY_AFTER_SYNC
+_TODAY = "CAST(current_date AS DATE)"
+PUBLISH_CHECKED_ACTIVITY = f"""WITH sr AS (SELECT * FROM {SYNCED_REPOSITORIES} WHERE id IS NOT NULL),
+sc AS (SELECT * FROM {SYNCED_COMMITS} WHERE sha IS NOT NULL AND repository_id IN (SELECT id FROM sr)
+  AND coalesce(CAST(committer_date AS DATE) BETWEEN DATE '2005-04-01' AND {_TODAY}, true)),
+{_activity_ctes('sr', 'sc')} SELECT * FROM activity"""
+_TEAM_ACTIVITY = ACTIVITY.replace(_MINE, "coalesce(lower(trim(committer_email, ' ')) LIKE '%@example.org', false)")
+DASHBOARD_REFRESH = _TEAM_ACTIVITY + f"""SELECT 'all' AS level, CAST(NULL AS BIGINT) AS repository_id,
+  CAST(NULL AS VARCHAR) AS repo_full_name, * FROM ({_WEEKLY.format(share=_SHARE, src="activity")})
+UNION ALL SELECT 'repository', * FROM ({_WEEKLY_BY_REPO.format(share=_SHARE)})"""
+COMMITTER_WEEKLY_SHARE = """WITH own AS (
+  SELECT CAST(date_trunc('week', committer_date) AS DATE) AS week_start,
+    lower(trim(committer_email, ' ')) AS committer, CAST(count(*) AS BIGINT) AS committer_commit_count
+  FROM commits LEFT JOIN repositories r ON repository_id = r.id GROUP BY 1, 2)
+SELECT *, CAST(sum(committer_commit_count) OVER w AS BIGINT) AS commit_count,
+  100.0 * committer_commit_count / sum(committer_commit_count) OVER w AS share_pct
+FROM own WINDOW w AS (PARTITION BY week_start)"""
+FN_CURRENT_DATE = f"""SELECT sha, CAST(committer_date AS DATE) AS commit_date,
+  CAST(committer_date AS DATE) > {_TODAY} AS after_today FROM commits"""
+_ATTRIBUTES = "name, full_name, created_at, language, default_branch, fork, archived, private"
+REPOSITORY_HISTORY = f"""WITH versions AS (
+  SELECT * FROM (SELECT {_REPO_COLS}, -1 AS ext FROM repositories UNION ALL
+    SELECT {_REPO_COLS}, extract_id FROM repository_landing)
+  WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id, _fivetran_synced ORDER BY ext DESC) = 1),
+starts AS (
+  SELECT * FROM versions WINDOW w AS (PARTITION BY id ORDER BY _fivetran_synced)
+  QUALIFY row_number() OVER w = 1 OR lag(row({_ATTRIBUTES})) OVER w IS DISTINCT FROM row({_ATTRIBUTES}))
+SELECT id AS repository_id, name AS repo_name, full_name AS repo_full_name, created_at, language AS primary_language,
+  default_branch, fork AS is_fork, archived AS is_archived, private AS is_private, _fivetran_synced AS valid_from,
+  lead(_fivetran_synced) OVER w AS valid_to, lead(id) OVER w IS NULL AS is_current
+FROM starts WINDOW w AS (PARTITION BY id ORDER BY _fivetran_synced)"""
+
+
+def _freshness_history(name: str, mirror: str, landing: str) -> str:
+    def upto(sign: str) -> str:
+        return f"""(SELECT max(m) FROM (SELECT max(_fivetran_synced) AS m FROM {mirror}
+      UNION ALL SELECT _fivetran_synced FROM {landing} WHERE extract_id {sign} k))"""
+
+    return f"""SELECT k AS extract_id, '{name}' AS table_name, p AS previous_mark, l AS latest_mark,
+  (SELECT count(*) FROM {landing} WHERE extract_id = k AND (p IS NULL OR _fivetran_synced > p)) AS new_rows,
+  l IS NOT NULL AND l IS DISTINCT FROM p AS is_fresh
+FROM (SELECT k, {upto("<")} AS p, {upto("<=")} AS l FROM runs)"""
+
+
+LOAD_FRESHNESS_HISTORY = f"""WITH runs AS (SELECT extract_id AS k FROM repository_landing UNION SELECT extract_id FROM commit_landing)
+{_freshness_history("repositories", "repositories", "repository_landing")}
+UNION ALL {_freshness_history("commits", "commits", "commit_landing")}"""
 
 
 def by_job() -> dict[str, str]:
