@@ -11,20 +11,23 @@ duplicates if aligning them leaves at least 80 % of their shingles in common.
 3. Texts that agree in two neighbouring sketches fall into one bucket. In each
    bucket every text is first compared with the bucket's leader only. That links
    most near duplicates with no more pairs than a bucket has texts.
-4. Where a bucket still holds texts that no links connect, all pairs of them are
+4. Where a bucket still holds texts that no links connect, all of them are
    compared. So any two texts that share a bucket are linked or were compared.
 5. A banded alignment verifies each pair that has enough shingles in common.
    Verified pairs are links; linked texts form one class.
 
-A large family of edited copies has millions of pairs. So texts are dealt into
-groups, and the pairs between two groups are compared together: a text travels
-once for each group that it has partners in, not once for each partner.
+A large family of edited copies has millions of pairs, most of them not alike
+enough. So step 4 never writes pairs down: the texts of a bucket travel to one
+task, which compares them and returns only links. A bucket too large for that is
+dealt into parts, and each two parts meet in a task of their own.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -42,8 +45,10 @@ SIMILARITY = 0.8
 SKETCHES = 24
 #: Characters, or shingles of one text, that are worked on at once.
 SLICE = 1 << 20
-#: Texts of a group whose pairs are compared together.
+#: Texts of a group whose pairs with leaders are compared together.
 GROUP = 512
+#: Characters of a part of a bucket; two parts are compared at once.
+PART = 4 << 20
 
 _SEEDS = np.random.default_rng(20).integers(1, 2**63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEPS = np.random.default_rng(21).integers(1, 2**63, WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -104,7 +109,10 @@ def _ranks(labelled: np.ndarray) -> np.ndarray:
 
 
 def buckets(labelled: np.ndarray) -> np.ndarray:
-    """The buckets of a text: one hash for each two neighbouring sketches."""
+    """The buckets of a text: one hash for each two neighbouring sketches.
+
+    Two texts can only share a bucket that has the same place in both arrays.
+    """
     columns, least, start = np.arange(SKETCHES), [], 0
     for part in np.array_split(labelled, -(-len(labelled) // (SLICE // SKETCHES))):
         ranks = _ranks(part[:, None])
@@ -117,7 +125,7 @@ def buckets(labelled: np.ndarray) -> np.ndarray:
         places = np.take_along_axis(places, _ranks(labelled[places]).argsort(axis=0), axis=0)
     before, after = labelled[places[:2].min(axis=0)], labelled[places[:2].max(axis=0)]
     sketches = _mix(before * _STEPS[1] + after * _STEPS[2] + _SEEDS)
-    return np.unique(_mix(sketches * _STEPS[3] + np.roll(sketches, 1)))
+    return _mix(sketches * _STEPS[3] + np.roll(sketches, 1))
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
@@ -148,17 +156,18 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
     return common / (total - common)
 
 
-def _bucketed(texts: DataFrame, distinct: DataFrame) -> DataFrame:
-    """``bucket, id`` for the ``distinct`` ids of texts that have words."""
+def _sketched(texts: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``id, size, buckets`` for the ``distinct`` ids of texts; no buckets without words."""
 
     def sketch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [buckets(s).view(np.int64) if len(s) else [] for s in shingles(batch["text"].to_pylist())]
-            yield pa.record_batch([batch["id"], pa.array(found, pa.list_(pa.int64()))], ["id", "buckets"])
+            texts = batch["text"].to_pylist()
+            found = [buckets(s).view(np.int64) if len(s) else [] for s in shingles(texts)]
+            sizes = pa.array(map(len, texts), pa.int64())
+            yield pa.record_batch([batch["id"], sizes, pa.array(found, pa.list_(pa.int64()))], ["id", "size", "buckets"])
 
     # Buckets take less room in a shuffle than the texts do.
-    sketched = texts.mapInArrow(sketch_all, "id long, buckets array<long>")
-    return sketched.join(distinct, "id", "left_semi").select(F.explode("buckets").alias("bucket"), "id")
+    return texts.mapInArrow(sketch_all, "id long, size long, buckets array<long>").join(distinct, "id", "left_semi")
 
 
 def similar_to(own: np.ndarray, others: list[np.ndarray]) -> list[bool]:
@@ -208,8 +217,9 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         pairs.select(block, "b", F.lit(None).cast("long"))
     )
     # A block has at most two groups, so lists and blocks are bounded.
-    rows = members.groupBy("block", "id").agg(F.collect_list("partner").alias("partners")).join(texts, "id")
-    ordered = rows.select("block", "id", "partners", "text").repartition("block").sortWithinPartitions("block")
+    rows = members.groupBy("block", "id").agg(F.collect_list("partner").alias("partners"))
+    # Spark knows the size of a written table, and moves the texts only if it is large.
+    ordered = stored(rows, "partners").join(texts, "id").select("block", "id", "partners", "text").repartition("block").sortWithinPartitions("block")
     return ordered.mapInArrow(compare, "a long, b long, similar boolean")
 
 
@@ -226,33 +236,83 @@ def _led(placed: DataFrame) -> DataFrame:
     )
 
 
-def _apart(placed: DataFrame, root: DataFrame) -> DataFrame:
-    """All pairs ``a, b`` that share a bucket but not a component.
+def _mixed(placed: DataFrame, root: DataFrame) -> DataFrame:
+    """The members of buckets that hold several components.
 
-    In each bucket, the texts outside its largest component meet all others, so
-    a bucket that lies in one component gives no pairs.
+    Returns ``bucket, id, root``, whether the component ``is_largest`` in its
+    bucket, and in how many ``parts`` the bucket is compared.
     """
-    members = placed.join(root, "id", "left").select("bucket", "id", F.coalesce("root", "id").alias("root"))
-    sizes = members.groupBy("bucket", "root").count()
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("n"))
-    mixed = stored(members.join(largest.where("n > 1").drop("n"), "bucket"), "mixed")
-    outside = mixed.where("root != largest").select("bucket", F.col("id").alias("_id"), F.col("root").alias("_root"))
-    return (
-        mixed.join(outside, "bucket")
-        .where("root != _root and (root = largest or id < _id)")
-        .select(F.least("id", "_id").alias("a"), F.greatest("id", "_id").alias("b"))
-        .distinct()
+    members = placed.join(root, "id", "left").select("bucket", "id", "size", F.coalesce("root", "id").alias("root"))
+    held = members.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    mixed = (
+        held.groupBy("bucket")
+        .agg(F.max(F.struct("n", "root"))["root"].alias("largest"), F.count("*").alias("n"), F.sum("size").alias("total"))
+        .where("n > 1")
+        .select("bucket", "largest", F.ceil((F.col("total") + 1) / PART).alias("parts"))
     )
+    return members.join(mixed, "bucket").select("bucket", "id", "root", (F.col("root") == F.col("largest")).alias("is_largest"), "parts")
+
+
+def links_between(bucket: int, members: list[dict]) -> list[tuple[int, int]]:
+    """Near duplicates of different components among the members of a bucket.
+
+    Each member has ``id, root, is_largest, part, buckets, text``. Members of two
+    parts are compared across them only. Texts that share several buckets are
+    compared in the first of these.
+    """
+    found = list(shingles([m["text"] for m in members]))
+    ids, roots, largest, parts = (np.array([m[c] for m in members]) for c in ("id", "root", "is_largest", "part"))
+    places, lengths = np.array([m["buckets"] for m in members]), np.array([len(f) for f in found])
+    here, across = int((places[0] == bucket).argmax()), len(set(parts.tolist())) > 1
+    links = []
+    for n in np.flatnonzero(~largest):
+        due = (roots != roots[n]) & (largest | (ids < ids[n]))
+        due &= np.minimum(lengths, lengths[n]) >= SIMILARITY * np.maximum(lengths, lengths[n]) - 1e-9
+        if across:
+            due &= parts != parts[n]
+        others = np.flatnonzero(due)
+        others = others[(places[others] == places[n]).argmax(axis=1) == here]
+        near = similar_to(found[n], [found[o] for o in others])
+        links += [(int(ids[n]), int(ids[o])) for o, is_near in zip(others, near) if is_near]
+    return links
+
+
+def _linked_apart(sketched: DataFrame, root: DataFrame, texts: DataFrame) -> DataFrame:
+    """All near duplicates ``a, b`` that share a bucket but not a component."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (bucket, low, high), members in groupby(rows, itemgetter("bucket", "low", "high")):
+            members = list(members)
+            # Members of one part are compared where that part meets itself.
+            if low == high or len({m["part"] for m in members}) > 1:
+                links = links_between(bucket, members)
+                yield pa.record_batch([pa.array([p[i] for p in links], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    mixed = stored(_mixed(_placed(sketched), root), "mixed")
+    concerned = stored(mixed.select("id").distinct(), "concerned")
+    known = stored(texts.join(concerned, "id").join(sketched.select("id", "buckets"), "id"), "known")
+    part = F.pmod(F.xxhash64("id"), "parts")
+    met = mixed.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    blocks = met.select(
+        "bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "id", "root", "is_largest", "part"
+    )
+    key = ("bucket", "low", "high")
+    return blocks.join(known, "id").repartition(*key).sortWithinPartitions(*key).mapInArrow(compare, "a long, b long")
+
+
+def _placed(sketched: DataFrame) -> DataFrame:
+    """``bucket, id, size``: one row for each bucket that a text falls into."""
+    return sketched.select(F.explode("buckets").alias("bucket"), "id", "size")
 
 
 def _components(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     """``id, root`` of all texts that have near duplicates."""
-    placed = stored(_bucketed(texts, distinct), "buckets")
-    led = stored(_verified(_led(placed), texts), "verified")
-    root = connected(led.where("similar"))
-    rest = _apart(placed, root).join(led, ["a", "b"], "left_anti")
-    found = stored(_verified(rest, texts).where("similar"), "verified")
-    return connected(found.select("a", "b").union(root.select("id", "root")))
+    sketched = stored(_sketched(texts, distinct), "sketches")
+    led = stored(_verified(_led(_placed(sketched).drop("size")), texts).where("similar"), "verified")
+    root = stored(connected(led), "components")
+    found = stored(_linked_apart(sketched, root, texts), "verified")
+    return connected(found.union(root.select("id", "root")))
 
 
 def _numbered(documents: DataFrame) -> DataFrame:
