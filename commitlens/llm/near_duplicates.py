@@ -223,26 +223,30 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return ordered.mapInArrow(compare, "a long, b long, similar boolean")
 
 
-def _led(placed: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of every text with the leader of each of its buckets."""
+def _shared(sketched: DataFrame) -> DataFrame:
+    """``bucket, id, size, leader`` for each text in each bucket that holds others too.
+
+    Most buckets hold one text only, and are shuffled no more than once.
+    """
+    placed = sketched.select(F.explode("buckets").alias("bucket"), "id", "size")
     # The leader is random, but mostly the same in all buckets of a text.
     rank = F.struct(F.xxhash64("id"), "id")
     leaders = placed.groupBy("bucket").agg(F.min(rank)["id"].alias("leader"), F.count("*").alias("n")).where("n > 1")
-    return (
-        placed.join(leaders.drop("n"), "bucket")
-        .where("id != leader")
-        .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
-        .distinct()
-    )
+    return placed.join(stored(leaders.drop("n"), "leaders"), "bucket")
 
 
-def _mixed(placed: DataFrame, root: DataFrame) -> DataFrame:
+def _led(shared: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of every text with the leader of each of its buckets."""
+    return shared.where("id != leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+
+
+def _mixed(shared: DataFrame, root: DataFrame) -> DataFrame:
     """The members of buckets that hold several components.
 
     Returns ``bucket, id, root``, whether the component ``is_largest`` in its
     bucket, and in how many ``parts`` the bucket is compared.
     """
-    members = placed.join(root, "id", "left").select("bucket", "id", "size", F.coalesce("root", "id").alias("root"))
+    members = shared.join(root, "id", "left").select("bucket", "id", "size", F.coalesce("root", "id").alias("root"))
     held = members.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
     mixed = (
         held.groupBy("bucket")
@@ -277,7 +281,7 @@ def links_between(bucket: int, members: list[dict]) -> list[tuple[int, int]]:
     return links
 
 
-def _linked_apart(sketched: DataFrame, root: DataFrame, texts: DataFrame) -> DataFrame:
+def _linked_apart(shared: DataFrame, sketched: DataFrame, root: DataFrame, texts: DataFrame) -> DataFrame:
     """All near duplicates ``a, b`` that share a bucket but not a component."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -289,7 +293,7 @@ def _linked_apart(sketched: DataFrame, root: DataFrame, texts: DataFrame) -> Dat
                 links = links_between(bucket, members)
                 yield pa.record_batch([pa.array([p[i] for p in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    mixed = stored(_mixed(_placed(sketched), root), "mixed")
+    mixed = stored(_mixed(shared, root), "mixed")
     concerned = stored(mixed.select("id").distinct(), "concerned")
     known = stored(texts.join(concerned, "id").join(sketched.select("id", "buckets"), "id"), "known")
     part = F.pmod(F.xxhash64("id"), "parts")
@@ -301,17 +305,13 @@ def _linked_apart(sketched: DataFrame, root: DataFrame, texts: DataFrame) -> Dat
     return blocks.join(known, "id").repartition(*key).sortWithinPartitions(*key).mapInArrow(compare, "a long, b long")
 
 
-def _placed(sketched: DataFrame) -> DataFrame:
-    """``bucket, id, size``: one row for each bucket that a text falls into."""
-    return sketched.select(F.explode("buckets").alias("bucket"), "id", "size")
-
-
 def _components(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     """``id, root`` of all texts that have near duplicates."""
     sketched = stored(_sketched(texts, distinct), "sketches")
-    led = stored(_verified(_led(_placed(sketched).drop("size")), texts).where("similar"), "verified")
+    shared = stored(_shared(sketched), "shared")
+    led = stored(_verified(_led(shared), texts).where("similar"), "verified")
     root = stored(connected(led), "components")
-    found = stored(_linked_apart(sketched, root, texts), "verified")
+    found = stored(_linked_apart(shared, sketched, root, texts), "verified")
     return connected(found.union(root.select("id", "root")))
 
 

@@ -60,6 +60,41 @@ def test_a_text_near_only_one_of_many_edited_copies_joins_them(spark):
     assert {r.class_id for r in found} == {0}
 
 
+def common_run_share(a, b):
+    """Share of five-word runs that the longest common subsequence of two texts holds."""
+    runs = [[tuple(w[i : i + 5]) for i in range(len(w) - 4)] for w in (a.split(), b.split())]
+    row = [0] * (len(runs[1]) + 1)
+    for x in runs[0]:
+        before = row
+        row = [0]
+        for n, y in enumerate(runs[1]):
+            row.append(before[n] + 1 if x == y else max(before[n + 1], row[n]))
+    return row[-1] / (len(runs[0]) + len(runs[1]) - row[-1])
+
+
+@pytest.mark.parametrize("part", [near_duplicates.PART, 2_000])
+def test_classes_of_a_family_equal_those_of_all_pairs(spark, monkeypatch, part):
+    monkeypatch.setattr(near_duplicates, "PART", part)
+    base = prose("family", 90)
+    texts = [edited(edited(base, n, 0.01 * (n % 6)), n % 9, 0.03) for n in range(60)]
+    expected = list(range(60))
+    for a in range(60):
+        for b in range(a):
+            if expected[a] != expected[b] and common_run_share(texts[a], texts[b]) >= 0.8:
+                expected = [min(expected[a], expected[b]) if e in (expected[a], expected[b]) else e for e in expected]
+    assert 5 < len(set(expected)) < 55
+    rows = [(n, text, "a", None, None) for n, text in enumerate(texts)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.class_id for r in found} == dict(enumerate(expected))
+
+
+def test_a_very_long_text_and_its_near_copy_share_a_class(spark):
+    long = prose("long", 300_000)
+    rows = [(1, long, "a", None, None), (2, f"{long} and more", "a", None, None), (3, long[: len(long) // 2], "a", None, None)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.class_id for r in found} == {1: 1, 2: 1, 3: 3}
+
+
 def test_rows_keep_their_numbers_when_files_are_split_anew(spark, tmp_path, monkeypatch):
     rows = [(n, prose(n % 60), "a", None, None) for n in range(120)]
     spark.createDataFrame(rows, SCHEMA).repartition(12).write.parquet(str(tmp_path / "documents"))
