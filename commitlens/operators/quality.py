@@ -84,10 +84,21 @@ def predicate_flags(activity: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
-def _count_row(name: str, severity: str, failures: DataFrame) -> DataFrame:
-    return failures.agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit(name).alias("check_name"), F.lit(severity).alias("severity"), "failures"
-    )
+def _rows_by(df: DataFrame, *columns: str | F.Column) -> DataFrame:
+    """How many rows ``n`` of ``df`` share the same values."""
+    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _with_parent(rows: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
+    """Add ``is_known``: whether ``parent`` has the value of ``column``."""
+    known = parent.select(F.col(field).alias(column)).distinct().withColumn("is_known", F.lit(True))
+    return rows.join(known, column, "left")
+
+
+def _failures(rows: DataFrame, **failing: F.Column) -> DataFrame:
+    """One row per check with the sum of its column, from one pass over ``rows``."""
+    sums = rows.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(name) for name, n in failing.items()])
+    return sums.unpivot([], list(failing), "check_name", "failures")
 
 
 def _status(report: DataFrame) -> DataFrame:
@@ -108,54 +119,44 @@ def run_checks(
 ) -> DataFrame:
     """The ten data checks as ``check_name, severity, failures, status``.
 
-    Row-level checks on one table share a single pass (one ``count_if`` per
-    check); uniqueness and reference checks each add one aggregation.
-    ``activity_repository_exists`` is a warning: it reports without failing.
+    Rows are first counted by the key that a check is about. So missing, repeated
+    and unknown values of a key come out of one pass over its table, and a hot key
+    is one row in the joins. ``activity_repository_exists`` is a warning: it
+    reports without failing.
     """
-    repo_nulls = repositories.agg(
-        F.count_if(F.col("id").isNull()).alias("repository_id_not_null")
-    )
-    commit_nulls = commits.agg(
-        F.count_if(F.col("sha").isNull()).alias("commit_sha_not_null"),
-        F.count_if(F.col("repository_id").isNull()).alias("commit_repository_not_null"),
-    )
-    activity_rows = activity.agg(
-        F.count_if(F.col("repository_id").isNull()).alias("activity_repository_not_null"),
-        F.count_if(F.col("repository_id").isNull()).alias("activity_has_repository"),
-        F.count_if(F.coalesce(_out_of_range(F.col("commit_date"), as_of), F.lit(False))).alias(
-            "activity_commit_date_valid"
-        ),
-    )
-
-    def unpivot(df: DataFrame, names: list[str]) -> DataFrame:
-        pairs = ", ".join(f"'{n}', `{n}`" for n in names)
-        return df.selectExpr(f"stack({len(names)}, {pairs}) as (check_name, failures)").select(
-            "check_name", F.lit("error").alias("severity"), "failures"
+    n = F.col("n")
+    rows_if = lambda condition: F.when(condition, n)
+    missing = F.col("repository_id").isNull()
+    unknown = ~missing & F.col("is_known").isNull()
+    late_or_early = F.coalesce(_out_of_range(F.col("commit_date"), as_of), F.lit(False)).alias("out_of_range")
+    owners = _with_parent(_rows_by(commits, "repository_id"), "repository_id", repositories, "id")
+    days = _with_parent(_rows_by(activity, "repository_id", late_or_early), "repository_id", dim, "repository_id")
+    report = (
+        _failures(
+            _rows_by(repositories, "id"),
+            repository_id_not_null=rows_if(F.col("id").isNull()),
+            repository_id_unique=F.when(F.col("id").isNotNull() & (n > 1), 1),
         )
-
-    parts = [
-        unpivot(repo_nulls, ["repository_id_not_null"]),
-        _count_row("repository_id_unique", "error", check_unique(repositories, "id")),
-        unpivot(commit_nulls, ["commit_sha_not_null"]),
-        _count_row("commit_sha_unique", "error", check_unique(commits, "sha")),
-        unpivot(commit_nulls, ["commit_repository_not_null"]),
-        _count_row(
-            "commit_repository_exists",
-            "error",
-            check_relationships(commits, "repository_id", repositories, "id"),
-        ),
-        unpivot(activity_rows, ["activity_repository_not_null"]),
-        _count_row(
-            "activity_repository_exists",
-            "warn",
-            check_relationships(activity, "repository_id", dim, "repository_id"),
-        ),
-        unpivot(activity_rows, ["activity_has_repository", "activity_commit_date_valid"]),
-    ]
-    report = parts[0]
-    for part in parts[1:]:
-        report = report.unionByName(part)
-    return _status(report.withColumn("failures", F.col("failures").cast("bigint")))
+        .union(
+            _failures(
+                _rows_by(commits, "sha"),
+                commit_sha_not_null=rows_if(F.col("sha").isNull()),
+                commit_sha_unique=F.when(F.col("sha").isNotNull() & (n > 1), 1),
+            )
+        )
+        .union(_failures(owners, commit_repository_not_null=rows_if(missing), commit_repository_exists=rows_if(unknown)))
+        .union(
+            _failures(
+                days,
+                activity_repository_not_null=rows_if(missing),
+                activity_repository_exists=rows_if(unknown),
+                activity_has_repository=rows_if(missing),
+                activity_commit_date_valid=rows_if(F.col("out_of_range")),
+            )
+        )
+    )
+    severity = F.when(F.col("check_name") == "activity_repository_exists", "warn").otherwise("error")
+    return _status(report.withColumn("severity", severity))
 
 
 def check_fresh_load(

@@ -90,3 +90,11 @@ def test_quarantine_reasons(spark):
     known = spark.createDataFrame([(1,), (None,)], "repository_id bigint")
     out = {r.sha: r.reason for r in q.classify_commit_landing(landing, known).collect()}
     assert out == {None: "null_sha", "x": "null_repository_id", "y": "unknown_repository", "z": None, "": None}
+
+
+def test_run_checks_reads_commits_once_per_kind_of_key(spark, small_dir):
+    from commitlens.plans import jobs
+
+    plan = jobs.run_checks(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    # By commit id, by repository, and for the activity fact.
+    assert plan.count("Relation [sha#") == 3

@@ -76,6 +76,27 @@ def test_jdbc_copy_counts_repeated_and_null_rows(spark):
     assert count_copied_rows(spark, url, "deliveries", props) == 5
 
 
+@pytest.mark.parametrize("zone", ["Europe/Helsinki", "America/New_York"])
+def test_jdbc_copy_keeps_the_wall_clock_in_any_time_zone(spark, zone):
+    import uuid
+
+    url = f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    times = ["2024-01-15 12:00:00.123456", "2024-07-15 23:30:00.0", None]
+    rows = spark.createDataFrame([(t,) for t in times], "t string").selectExpr("cast(t as timestamp_ntz) as `made at`")
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone(zone))
+    try:
+        replicate_tables(spark, {"times": rows}, url, props, 1)
+        # The database itself turns the stored times into text.
+        query = '(SELECT CAST("made at" AS VARCHAR(40)) AS stored FROM times) t'
+        stored = [r[0] for r in spark.read.jdbc(url, query, properties=props).collect()]
+    finally:
+        zones.setDefault(before)
+    assert sorted(stored, key=str) == sorted(times, key=str)
+
+
 def test_scale_settings_follow_input_size():
     from commitlens.plans.settings import scale_settings
 
