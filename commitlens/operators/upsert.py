@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 #: The extract that a row came from; NULL for rows that no extract brought.
 EXTRACT = "_extract"
-_RANK = "_rank"
+#: When a row came, and when a better one replaced it (NULL: not yet).
+SINCE, UNTIL = "_since", "_until"
+_RANK, _KEYLESS = "_rank", "_keyless"
 
 
 def extract_rank(landed: DataFrame, extract_col: str | None = "extract_id") -> Column:
@@ -39,6 +41,19 @@ def newest(
     return rows.withColumn(_RANK, F.row_number().over(window)).where(F.col(_RANK) == 1).drop(_RANK)
 
 
+def ever_newest(rows: DataFrame, key: str, columns: list[str], version_col: str, within: list[str]) -> DataFrame:
+    """Every row that the rule keeps at some time, if rows come in the order of
+    ``SINCE``, with ``UNTIL``. ``rows`` has ``columns``, ``EXTRACT`` and ``SINCE``.
+    """
+    best_first = [F.col(c).desc_nulls_last() for c in (version_col, EXTRACT, *columns)]
+    window = Window.partitionBy(*within, key, _KEYLESS).orderBy(*best_first, SINCE)
+    better = F.min(SINCE).over(window.rowsBetween(Window.unboundedPreceding, -1))
+    keyed = rows.withColumn(_KEYLESS, F.when(F.col(key).isNull(), F.struct(*columns)))
+    # A row stays until a better one comes, and never counts if that one was there before.
+    kept = F.col(UNTIL).isNull() | (F.col(SINCE) < F.col(UNTIL))
+    return keyed.withColumn(UNTIL, better).where(kept).drop(_KEYLESS)
+
+
 def sync_upsert(
     current: DataFrame,
     batch: DataFrame,

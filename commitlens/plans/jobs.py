@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from commitlens.functions import expressions as fx
 from commitlens.operators import history
@@ -27,7 +28,7 @@ from commitlens.plans.publish import publish_checked_marts
 from commitlens.plans.workspace import new_run_dir
 from commitlens.sources import io
 from commitlens.sources.jdbc import replicate_tables as copy_over_jdbc
-from commitlens.sources.schemas import COMMIT_KEY, COMMIT_LANDING_SCHEMA, COMMIT_SCHEMA, REPOSITORY_KEY
+from commitlens.sources.schemas import COMMIT_KEY, COMMIT_SCHEMA, EXTRACT_ID, REPOSITORY_KEY
 from commitlens.streaming.activity import StoredActivity
 from commitlens.streaming.pipeline import commit_mirror
 
@@ -495,26 +496,21 @@ def incremental_activity_refresh(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def versioned_commit_mirror(spark: SparkSession, data_dir: str, keep: int = 5) -> DataFrame:
-    """Fold the landed commit extracts in one by one, each making a version of the
-    mirror, and return what each version changed.
+    """Fold the landed commit extracts in, each making a version of the mirror,
+    and return what each version changed.
 
     The last ``keep`` versions stay readable.
     """
     run = new_run_dir(spark, "versioned_commit_mirror")
-    landing = io.materialize_table(commit_landing(spark, data_dir), f"{run}/landing", ["extract_id"])
     mirror = commit_mirror(spark, f"{run}/commits", _path(data_dir, "commits"), keep=keep)
-    latest = mirror.fold(io.conform(landing, COMMIT_LANDING_SCHEMA).limit(0))
-    changes = f"{run}/changes"
-    # Versions build on each other. The list has one entry per extract.
-    for (extract,) in landing.select("extract_id").distinct().orderBy("extract_id").collect():
-        version = mirror.fold(io.conform(landing.where(F.col("extract_id") == extract), COMMIT_LANDING_SCHEMA))
-        if version != latest:
-            mirror.changes(version).withColumn("extract_id", F.lit(extract)).write.mode("append").parquet(changes)
-            latest = version
-    schema = f"change string, {', '.join(f'{f.name} {f.dataType.simpleString()}' for f in COMMIT_SCHEMA)}, extract_id bigint"
-    # Without any change there are no files, only the folder.
-    spark.createDataFrame([], schema).write.mode("append").parquet(changes)
-    return spark.read.schema(schema).parquet(changes).select("extract_id", "change", *COMMIT_SCHEMA.names)
+    landing = commit_landing(spark, data_dir)
+    mirror.fold(landing.limit(0))
+    made = mirror.fold_each(landing)
+    if not made:
+        return spark.createDataFrame([], StructType([EXTRACT_ID, StructField("change", StringType()), *COMMIT_SCHEMA]))
+    extracts = spark.createDataFrame([(v.number, extract) for extract, v in made.items()], "version bigint, extract_id bigint")
+    changes = mirror.changes(*made.values()).join(F.broadcast(extracts), "version")
+    return changes.select("extract_id", "change", *COMMIT_SCHEMA.names)
 
 
 def publish_checked_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,6 +73,21 @@ def test_a_repeat_in_a_later_extract_is_remembered_but_no_change(spark, mirror):
     assert mirror.read().where("sha = 's1'").first()["message"] == "first"
 
 
+def test_many_extracts_are_written_once_and_equal_single_loads(spark, mirror, tmp_path):
+    # Made-up extracts: updates, repeats, stale rows, a late winner on an equal marker.
+    rows = [commit(f"s{i}", f"v{n}", T1 + dt.timedelta(n % 3)) + (n,) for n in range(1, 4) for i in range(n, 220, n)]
+    rows += [commit(None, f"keyless {n // 2}") + (n,) for n in range(1, 4)]
+    single = commit_mirror(spark, str(tmp_path / "single"), str(tmp_path / "raw"), buckets=2)
+    single.fold(landed(spark))
+    expected = [single.fold(landed(spark, *[r for r in rows if r[-1] == n])) for n in range(1, 4)]
+    made = mirror.fold_each(landed(spark, *rows))
+    assert len(os.listdir(f"{mirror.root}/parts")) <= 2
+    assert [v.number for v in made.values()] == list(dict.fromkeys(v.number for v in expected))
+    assert bag(mirror.read(made[2].number)) == bag(single.read(expected[1].number))
+    assert bag(mirror.changes(*made.values())) == bag(single.changes(*dict.fromkeys(expected)))
+    assert mirror.fold_each(landed(spark, *rows)) == {}
+
+
 def test_kept_versions_stay_readable_and_unused_parts_go(spark, mirror):
     for n in range(1, 5):
         mirror.fold(landed(spark, *[commit(f"s{i}", f"v{n}", T1 + dt.timedelta(n)) + (n,) for i in range(200)]))
