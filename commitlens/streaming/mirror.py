@@ -34,8 +34,9 @@ from commitlens.sources.schemas import VERSION_COLUMN
 BUCKET = "_bucket"
 PART = "_part"
 _LOG = "version bigint, load string, parts array<string>, changed array<bigint>"
-#: Buckets are sized for this many bytes, at about so many bytes a stored row.
-BUCKET_BYTES, ROW_BYTES = 256 * 1024 * 1024, 200
+#: Buckets are sized for this many bytes, at about so many bytes a stored row. One
+#: task sorts a bucket, which takes two to three times as much memory.
+BUCKET_BYTES, ROW_BYTES = 64 * 1024 * 1024, 200
 MIN_BUCKETS = 16
 
 
@@ -168,8 +169,8 @@ class Mirror:
             old = self.rows(latest, touched)
         part = uuid.uuid4().hex
         rows = old.select(*names).unionByName(batch).withColumn(BUCKET, self._bucket_of(buckets))
-        # One shuffle, by bucket, serves the choice of rows and the files.
-        merged = ever_newest(rows.repartition(buckets, BUCKET), self.key, self.schema.names, VERSION_COLUMN, [BUCKET])
+        # One shuffle, with a task for each bucket, serves the choice of rows and the files.
+        merged = ever_newest(rows.repartitionById(buckets, F.col(BUCKET)), self.key, self.schema.names, VERSION_COLUMN, [BUCKET])
         # Replaced rows stay beside their successors, so that changes are found without the older parts.
         merged.select(*names, UNTIL, BUCKET).write.partitionBy(BUCKET).parquet(self._path(part))
         self._written[part] = set(range(buckets)) if touched is None else touched

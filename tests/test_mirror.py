@@ -88,6 +88,13 @@ def test_many_extracts_are_written_once_and_equal_single_loads(spark, mirror, tm
     assert mirror.fold_each(landed(spark, *rows)) == {}
 
 
+def test_each_bucket_has_its_own_task(spark, mirror):
+    tasks = spark.read.parquet(mirror._path(mirror.version().parts[0])).select("_bucket", "_metadata.file_name").distinct()
+    # Files are named after the task that wrote them.
+    names = [row["file_name"].split("-")[1] for row in tasks.collect()]
+    assert len(names) == len(set(names)) > 25
+
+
 def test_kept_versions_stay_readable_and_unused_parts_go(spark, mirror):
     for n in range(1, 5):
         mirror.fold(landed(spark, *[commit(f"s{i}", f"v{n}", T1 + dt.timedelta(n)) + (n,) for i in range(200)]))
