@@ -43,6 +43,8 @@ SIMILARITY = 0.8
 #: Sketches of a text, and so buckets it falls into. A pair of similarity 0.8
 #: shares no bucket in about 1 of 7000 cases, one of 0.9 in 1 of 10 million.
 SKETCHES = 24
+#: A power of two above the places of a text's buckets.
+PLACES = 32
 #: Characters, or shingles of one text, that are worked on at once.
 SLICE = 1 << 20
 #: Texts of a group whose pairs with leaders are compared together.
@@ -111,7 +113,8 @@ def _ranks(labelled: np.ndarray) -> np.ndarray:
 def buckets(labelled: np.ndarray) -> np.ndarray:
     """The buckets of a text: one hash for each two neighbouring sketches.
 
-    Two texts can only share a bucket that has the same place in both arrays.
+    Two texts can only share a bucket that has the same place in both arrays. A
+    bucket's lowest bits are its place.
     """
     columns, least, start = np.arange(SKETCHES), [], 0
     for part in np.array_split(labelled, -(-len(labelled) // (SLICE // SKETCHES))):
@@ -125,7 +128,8 @@ def buckets(labelled: np.ndarray) -> np.ndarray:
         places = np.take_along_axis(places, _ranks(labelled[places]).argsort(axis=0), axis=0)
     before, after = labelled[places[:2].min(axis=0)], labelled[places[:2].max(axis=0)]
     sketches = _mix(before * _STEPS[1] + after * _STEPS[2] + _SEEDS)
-    return _mix(sketches * _STEPS[3] + np.roll(sketches, 1))
+    found = _mix(sketches * _STEPS[3] + np.roll(sketches, 1))
+    return found & ~np.uint64(PLACES - 1) | columns.astype(np.uint64)
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
@@ -185,6 +189,17 @@ def similar_to(own: np.ndarray, others: list[np.ndarray]) -> list[bool]:
     ]
 
 
+def _among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``id`` is among ``ids``.
+
+    One bit an id says whether it is, so a join with the result shuffles no others.
+    """
+    word, bit = F.expr("id div 64"), F.expr("cast(id % 64 as int)")
+    flags = ids.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("flag"))
+    flags = flags.groupBy("word").agg(F.bit_or("flag").alias("flags"))
+    return rows.join(F.broadcast(flags), word == F.col("word")).where(F.getbit("flags", bit) == 1).select(*rows.columns)
+
+
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Add ``similar`` to distinct pairs ``a, b`` of text ids."""
 
@@ -218,8 +233,8 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
     # A block has at most two groups, so lists and blocks are bounded.
     rows = members.groupBy("block", "id").agg(F.collect_list("partner").alias("partners"))
-    # Spark knows the size of a written table, and moves the texts only if it is large.
-    ordered = stored(rows, "partners").join(texts, "id").select("block", "id", "partners", "text").repartition("block").sortWithinPartitions("block")
+    partners = stored(rows, "partners")
+    ordered = partners.join(_among(texts, partners), "id").select("block", "id", "partners", "text").repartition("block").sortWithinPartitions("block")
     return ordered.mapInArrow(compare, "a long, b long, similar boolean")
 
 
@@ -243,15 +258,20 @@ def _led(shared: DataFrame) -> DataFrame:
 def _mixed(shared: DataFrame, root: DataFrame) -> DataFrame:
     """The members of buckets that hold several components.
 
+    Of buckets with the same members, only the one with the first place is left.
     Returns ``bucket, id, root``, whether the component ``is_largest`` in its
     bucket, and in how many ``parts`` the bucket is compared.
     """
     members = shared.join(root, "id", "left").select("bucket", "id", "size", F.coalesce("root", "id").alias("root"))
-    held = members.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    same = [F.bit_xor(F.xxhash64(F.lit(n), "id")).alias(f"same_{n}") for n in (0, 1)]
+    held = members.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.sum("size").alias("size"), *same)
+    both = [F.bit_xor(c).alias(c) for c in ("same_0", "same_1")]
     mixed = (
         held.groupBy("bucket")
-        .agg(F.max(F.struct("n", "root"))["root"].alias("largest"), F.count("*").alias("n"), F.sum("size").alias("total"))
+        .agg(F.max(F.struct("n", "root"))["root"].alias("largest"), F.count("*").alias("n"), F.sum("size").alias("total"), *both)
         .where("n > 1")
+        .groupBy("same_0", "same_1", "largest", "total")
+        .agg(F.min_by("bucket", F.pmod("bucket", F.lit(PLACES))).alias("bucket"))
         .select("bucket", "largest", F.ceil((F.col("total") + 1) / PART).alias("parts"))
     )
     return members.join(mixed, "bucket").select("bucket", "id", "root", (F.col("root") == F.col("largest")).alias("is_largest"), "parts")
@@ -295,14 +315,14 @@ def _linked_apart(shared: DataFrame, sketched: DataFrame, root: DataFrame, texts
 
     mixed = stored(_mixed(shared, root), "mixed")
     concerned = stored(mixed.select("id").distinct(), "concerned")
-    known = stored(texts.join(concerned, "id").join(sketched.select("id", "buckets"), "id"), "known")
+    known = _among(texts, concerned).join(_among(sketched.select("id", "buckets"), concerned), "id")
     part = F.pmod(F.xxhash64("id"), "parts")
     met = mixed.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     blocks = met.select(
         "bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "id", "root", "is_largest", "part"
     )
     key = ("bucket", "low", "high")
-    return blocks.join(known, "id").repartition(*key).sortWithinPartitions(*key).mapInArrow(compare, "a long, b long")
+    return known.join(blocks, "id").repartition(*key).sortWithinPartitions(*key).mapInArrow(compare, "a long, b long")
 
 
 def _components(texts: DataFrame, distinct: DataFrame) -> DataFrame:

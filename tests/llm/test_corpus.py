@@ -88,6 +88,21 @@ def test_classes_of_a_family_equal_those_of_all_pairs(spark, monkeypatch, part):
     assert {r.doc_id: r.class_id for r in found} == dict(enumerate(expected))
 
 
+def test_buckets_with_the_same_members_are_compared_once(spark):
+    first, again, other = (near_duplicates.PLACES * n + place for n, place in ((9, 1), (2, 3), (5, 0)))
+    members = {first: [1, 2, 3], again: [3, 2, 1], other: [1, 2]}
+    shared = spark.createDataFrame([(b, n, 10, 1) for b, ids in members.items() for n in ids], "bucket long, id long, size long, leader long")
+    mixed = near_duplicates._mixed(shared, spark.createDataFrame([(2, 1), (1, 1)], "id long, root long"))
+    assert sorted((r.bucket, r.id) for r in mixed.collect()) == [(first, 1), (first, 2), (first, 3)]
+
+
+def test_rows_are_picked_by_id(spark):
+    ids = [0, 63, 64, 127, (1 << 33) + 5]
+    rows = spark.createDataFrame([(n, "x") for n in [*range(200), *range(1 << 33, (1 << 33) + 70)]], "id long, text string")
+    found = near_duplicates._among(rows, spark.createDataFrame([(n,) for n in [*ids, 64]], "id long"))
+    assert found.columns == ["id", "text"] and sorted(r.id for r in found.collect()) == ids
+
+
 def test_a_very_long_text_and_its_near_copy_share_a_class(spark):
     long = prose("long", 300_000)
     rows = [(1, long, "a", None, None), (2, f"{long} and more", "a", None, None), (3, long[: len(long) // 2], "a", None, None)]
