@@ -53,8 +53,8 @@ def cut_documents(documents: DataFrame, tokenizer: str, max_tokens: int = 4096,
         encoder = word_encoder(tokenizer)
         for batch in batches:
             pieces, rows = [], []
-            for row, (doc_id, text) in enumerate(zip(batch["doc_id"].to_pylist(), batch["text"])):
-                ids = encoder.encode(text.as_py()) + end
+            for row, (doc_id, ids) in enumerate(zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]))):
+                ids += end
                 for n, at in enumerate(range(0, len(ids), most)):
                     piece = ids[at : at + most]
                     pieces.append((doc_id, n, at // 4, len(piece) // 4, zlib.crc32(piece)))
@@ -64,8 +64,6 @@ def cut_documents(documents: DataFrame, tokenizer: str, max_tokens: int = 4096,
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
             own = [batch[c].take(pa.array(rows, pa.int64())) for c in carried]
             yield pa.record_batch([*(pa.array(c, k) for c, k in zip(columns, kinds)), *own], names + carried)
-        # Idle workers must not hold the words of a finished task.
-        encoder.clear()
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), filled("text").alias("text"), *carried)
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"

@@ -92,8 +92,8 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, end_id: i
             return pa.record_batch([pa.array([v], f.type) for v, f in zip(values, _CHUNK)], schema=_CHUNK)
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encoder.encode(text.as_py()) + end
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+                ids += end
                 doc_ids.append(doc_id)
                 texts.append(ids)
                 size += len(ids)
@@ -102,8 +102,6 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, end_id: i
                     doc_ids, texts, size, chunk = [], [], 0, chunk + 1
         if texts:
             yield row()
-        # Idle workers must not hold the words of a finished task.
-        encoder.clear()
 
     (
         documents.select(F.col("doc_id").cast("long").alias("doc_id"), filled("text").alias("text"))

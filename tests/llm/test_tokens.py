@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from commitlens.llm import counts, packing, token_files
+from commitlens.llm import counts, packing, token_files, words
 
 LONG = "many words of one long text " * 2_000
 #: Made-up texts with odd white space, letters and special tokens.
@@ -59,6 +60,27 @@ def test_planes_round_trip():
         assert token_files.from_planes(*token_files.to_planes(part)) == part
 
 
+def test_words_of_many_texts_are_encoded_together(monkeypatch):
+    path, library = tokenizer("word_bpe_49k.json")
+    encoder = words.WordEncoder(path)
+    # Made-up words, none of them twice.
+    texts = [" ".join(f"Wo{a}rd{b}é'S..." for b in "abcdefghij") for a in "klmnopqrst"]
+    alone = []
+    monkeypatch.setattr(encoder, "_encode_whole", lambda text: alone.append(text) or b"")
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts))]
+    assert not any(alone)
+    assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_every_character_is_encoded_as_the_library_does(monkeypatch):
+    monkeypatch.setattr(words, "TOGETHER", 10_000)
+    path, library = tokenizer("word_bpe_49k.json")
+    # Made-up texts; some mix characters of many kinds.
+    texts = [text for c in map(chr, range(0x3100)) for text in (f"A{c}b {c} '{c}'s", f"{c}9{c}{c}.")]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in words.WordEncoder(path).encode(pa.array(texts).slice(1))]
+    assert found == [library.encode(text, add_special_tokens=False).ids for text in texts[1:]]
+
+
 def test_token_files_round_trip_in_order(spark, documents, tmp_path):
     path, library = tokenizer("word_bpe_49k.json")
     token_files.write_token_files(documents, path, str(tmp_path / "ids"), end_id=1)
