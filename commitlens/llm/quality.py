@@ -97,7 +97,8 @@ def with_statistics(documents: DataFrame) -> DataFrame:
         for batch in texts:
             yield pd.DataFrame([describe(t) for t in batch], columns=names, dtype="int64")
 
-    return documents.withColumn("stats", stats(filled("text")))
+    # Otherwise Spark would describe texts again for each condition on the result.
+    return documents.withColumn("stats", stats.asNondeterministic()(filled("text")))
 
 
 def base_failed(stats: str = "stats") -> Column:

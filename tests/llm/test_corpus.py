@@ -159,6 +159,12 @@ def test_statistics_equal_brute_force(text):
     assert quality.describe(text)[:5] == brute_statistics(text)
 
 
+def test_conditions_on_statistics_describe_each_text_once(spark):
+    documents = quality.with_statistics(spark.createDataFrame([("some text",)], "text string"))
+    judged = documents.where(~quality.base_failed()).select("stats.*")
+    assert judged._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_rules_find_a_threshold_and_keep_clean_texts():
     chosen = np.random.default_rng(3)
     examples = pd.DataFrame({name: chosen.random(600) for name in quality.FEATURES})
